@@ -33,6 +33,7 @@ from ledgerloom.operators.star import (
     star_lines,
 )
 from ledgerloom.operators.validation import accepted_lines, line_problems, rejected_files
+from ledgerloom.session import scratch_folder
 from ledgerloom.schemas import CLEAN_COLUMNS, CUSTOMER_KEY, PRODUCT_KEY
 from ledgerloom.sources.tables import StoredStar, ingest_log, invoice_lines
 
@@ -329,3 +330,25 @@ def check_column_limits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def line_problems_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return line_problems(invoice_lines(spark, tables_dir))
+
+
+def quarantine_bad_files(lines: DataFrame, quarantine_root: str) -> DataFrame:
+    """Copy every line of rejected files to ``quarantine_root`` and list why.
+
+    The quarantined lines keep file_name and line_no, so a corrected file
+    can be replayed from them.
+    Returns one row per (file_name, line_no, rule) with the raw field text.
+    """
+    bad = rejected_files(lines)
+    lines.join(bad, "file_name", "left_semi").write.mode("overwrite").parquet(quarantine_root)
+    return line_problems(lines)
+
+
+def quarantine_bad_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quarantine_bad_files(invoice_lines(spark, tables_dir), scratch_folder(spark, "quarantine"))
+
+
+def batch_monthly_sales_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly trends of the landed batch itself: landed lines are validated,
+    cleaned and keyed into a fresh star, and the monthly report runs on it."""
+    return reports.monthly_sales_trends(build_batch_star(_clean(spark, tables_dir)))
