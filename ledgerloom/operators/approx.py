@@ -78,6 +78,9 @@ def approx_top_products_by_lines(star, support: float = 0.01, counters: int = 10
     merged by a Spark group-by.  A merged count undercounts by at most
     rows/(counters+1), so keys are reported when the estimate clears
     ``support`` minus that bound, and the estimate is centred on the bound.
+    With the default 10000 counters the bound is 0.01% of the rows: every
+    key above 1% is reported, none below 0.99%, and each estimate is within
+    0.005% of the rows.
     """
     summaries = star.fact.select(F.col("ProductKey").alias("key")).mapInPandas(
         _misra_gries(counters), "key long, count long"
@@ -89,7 +92,7 @@ def approx_top_products_by_lines(star, support: float = 0.01, counters: int = 10
     rows = int(rows[0]) if rows and rows[0] is not None else 0
     err = rows / (counters + 1)
     return merged.filter(
-        F.col("key").isNotNull() & (F.col("count") + err >= F.lit(rows * support - err))
+        F.col("key").isNotNull() & (F.col("count") >= F.lit(rows * support - err))
     ).select(
         F.col("key").alias("productkey"),
         F.round(F.col("count") + F.lit(err / 2)).cast("long").alias("approx_lines"),
