@@ -128,3 +128,23 @@ def customer_country_conflicts(clean: DataFrame) -> DataFrame:
         )
         .filter(F.col("countries") > 1)
     )
+
+
+LATENESS_BANDS = ((7, "on_time"), (30, "8-30d"), (90, "31-90d"), (365, "91-365d"))
+
+
+def late_lines_report(clean: DataFrame) -> DataFrame:
+    """Per landed file and lateness band: lines and their amount.
+
+    Lateness is the whole days from a line's invoice time to its file's
+    landing time; up to 7 days counts as on time.  Cleaned lines of
+    accepted files only.
+    """
+    days = F.datediff(F.to_date("landed_at"), F.to_date("InvoiceDate"))
+    band = F.lit(">365d")
+    for limit, label in reversed(LATENESS_BANDS):
+        band = F.when(days <= limit, label).otherwise(band)
+    return clean.groupBy("file_name", band.alias("band")).agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.coalesce(F.sum("SalesAmount"), F.lit(0)).cast("decimal(38,4)").alias("amount"),
+    )

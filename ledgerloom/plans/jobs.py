@@ -20,7 +20,7 @@ from ledgerloom.operators.cleaning import (
     fill_defaults,
     parse_invoice_date,
 )
-from ledgerloom.operators.ingest_log import ingest_log_latest_status
+from ledgerloom.operators.ingest_log import ingest_log_latest_status, load_audit
 from ledgerloom.operators.keys import assign_surrogate_keys, extend_dimension
 from ledgerloom.operators.star import (
     build_star as build_batch_star,
@@ -102,14 +102,19 @@ def dim_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batch_dim_customer(_clean(spark, tables_dir))
 
 
+def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cleaned lines checkpointed, for jobs that read them several times."""
+    return _clean(spark, tables_dir).checkpoint(eager=True)
+
+
 def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    clean = _clean(spark, tables_dir)
+    clean = _clean_once(spark, tables_dir)
     return batch_fact_sales(clean, batch_dim_product(clean), batch_dim_customer(clean))
 
 
 def build_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The batch star as facts joined back to their dimension rows."""
-    return star_lines(build_batch_star(_clean(spark, tables_dir)))
+    return star_lines(build_batch_star(_clean_once(spark, tables_dir)))
 
 
 def extend_product_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +257,7 @@ def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows extracted, rejected, accepted and built into each star table."""
     lines = invoice_lines(spark, tables_dir)
-    clean = clean_sales(lines)
+    clean = clean_sales(lines).checkpoint(eager=True)
     star = build_batch_star(clean)
 
     def count(name: str, df: DataFrame) -> DataFrame:
@@ -351,4 +356,14 @@ def quarantine_bad_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_monthly_sales_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly trends of the landed batch itself: landed lines are validated,
     cleaned and keyed into a fresh star, and the monthly report runs on it."""
-    return reports.monthly_sales_trends(build_batch_star(_clean(spark, tables_dir)))
+    return reports.monthly_sales_trends(build_batch_star(_clean_once(spark, tables_dir)))
+
+
+def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Logged versus stored fact rows per load."""
+    return load_audit(ingest_log(spark, tables_dir), StoredStar(spark, tables_dir).fact)
+
+
+def late_lines_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines per landed file and lateness band."""
+    return files.late_lines_report(_clean(spark, tables_dir))
