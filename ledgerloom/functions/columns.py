@@ -113,3 +113,60 @@ def calendar_columns(c) -> list[Column]:
         F.year(c).alias("Year"),
         weekday_name(c).alias("Weekday"),
     ]
+
+
+def with_parsed_fields(lines):
+    """Adds the typed values of a raw line, each computed once.
+
+    Columns added: ``_qty`` (exact quantity, NULL when missing, not a number
+    or beyond an integer), ``_qty_int`` (truncated toward zero), ``_price``,
+    ``_cust`` (customer number or NULL) and ``_ts`` (invoice timestamp or
+    NULL), plus the helpers ``_date_parts`` and ``_date_style`` ('us', 'iso'
+    or NULL).
+
+    The work is split over projections that each reference the previous
+    one's columns.  The optimizer keeps a projection separate when merging
+    it would repeat a non-trivial expression, so every regex, split and
+    cast runs once per line and the generated code stays small.
+    """
+    staged = lines.withColumns(
+        {
+            "_qty_txt": null_if_missing("Quantity"),
+            "_price_txt": null_if_missing("UnitPrice"),
+            "_cust_txt": null_if_missing("CustomerID"),
+            "_date_parts": F.split(F.col("InvoiceDate"), "[/: -]"),
+            "_date_style": F.when(F.col("InvoiceDate").rlike(US_DATETIME), F.lit("us")).when(
+                F.col("InvoiceDate").rlike(ISO_DATETIME), F.lit("iso")
+            ),
+        }
+    ).withColumns(
+        {
+            "_qty_dec": F.col("_qty_txt").try_cast(PRICE_TYPE),
+            "_price": F.col("_price_txt").try_cast(PRICE_TYPE),
+            "_cust": F.col("_cust_txt").try_cast(DecimalType(20, 4)).try_cast("int"),
+        }
+    )
+    parts = F.col("_date_parts")
+
+    def at(i: int) -> Column:
+        return F.try_element_at(parts, F.lit(i)).try_cast("int")
+
+    second = F.coalesce(at(6), F.lit(0))
+    us_ts = F.try_make_timestamp_ntz(at(3), at(1), at(2), at(4), at(5), second)
+    iso_ts = F.try_make_timestamp_ntz(at(1), at(2), at(3), at(4), at(5), second)
+    style = F.col("_date_style")
+    return (
+        staged.withColumns(
+            {
+                "_qty_int": F.col("_qty_dec").try_cast("int"),
+                "_ts": F.when(second >= 60, F.lit(None).cast("timestamp_ntz"))
+                .when(style == "us", us_ts)
+                .when(style == "iso", iso_ts),
+            }
+        )
+        .withColumn("_qty", F.when(F.col("_qty_int").isNotNull(), F.col("_qty_dec")))
+        .drop("_qty_txt", "_price_txt", "_cust_txt", "_qty_dec")
+    )
+
+
+PARSED_HELPERS = ("_qty", "_qty_int", "_price", "_cust", "_ts", "_date_parts", "_date_style")

@@ -12,15 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import (
-    is_missing,
-    null_if_missing,
-    parse_customer_id,
-    parse_decimal,
-    parse_invoice_ts,
-    parse_quantity,
-)
-from ledgerloom.functions.columns import AMOUNT_TYPE
+from ledgerloom.functions import is_missing, null_if_missing
+from ledgerloom.functions.columns import AMOUNT_TYPE, PARSED_HELPERS, with_parsed_fields
 from ledgerloom.operators.validation import accepted_lines
 from ledgerloom.schemas import CLEAN_COLUMNS, DEFAULT_CUSTOMER_ID, DEFAULT_DESCRIPTION
 
@@ -49,16 +42,16 @@ def coerce_types(lines: DataFrame) -> DataFrame:
     '12345.0' reads as 12345, UnitPrice is DECIMAL(18,4); codes stay text.
     Missing tokens become NULL first.
     """
-    _, quantity = parse_quantity("Quantity")
-    return lines.withColumns(
+    parsed = with_parsed_fields(lines)
+    return parsed.withColumns(
         {
             "InvoiceNo": null_if_missing("InvoiceNo"),
             "StockCode": null_if_missing("StockCode"),
-            "Quantity": quantity,
-            "UnitPrice": parse_decimal("UnitPrice"),
-            "CustomerID": parse_customer_id("CustomerID"),
+            "Quantity": F.col("_qty_int"),
+            "UnitPrice": F.col("_price"),
+            "CustomerID": F.col("_cust"),
         }
-    )
+    ).drop(*PARSED_HELPERS)
 
 
 def add_sales_amount(lines: DataFrame) -> DataFrame:
@@ -67,20 +60,22 @@ def add_sales_amount(lines: DataFrame) -> DataFrame:
     Only lines whose Quantity text is a number are kept; the amount is NULL
     when the price is missing or unreadable.
     """
-    quantity_value, _ = parse_quantity("Quantity")
-    unit_price = parse_decimal("UnitPrice")
-    return (
-        lines.withColumns({"quantity_value": quantity_value, "unit_price": unit_price})
-        .filter(F.col("quantity_value").isNotNull())
-        .withColumn("SalesAmount", (F.col("quantity_value") * F.col("unit_price")).cast(AMOUNT_TYPE))
-    )
+    parsed = with_parsed_fields(lines).filter(F.col("_qty").isNotNull())
+    return parsed.withColumns(
+        {
+            "quantity_value": F.col("_qty"),
+            "unit_price": F.col("_price"),
+            "SalesAmount": (F.col("_qty") * F.col("_price")).cast(AMOUNT_TYPE),
+        }
+    ).drop(*PARSED_HELPERS)
 
 
 def parse_invoice_date(lines: DataFrame) -> DataFrame:
     """Adds InvoiceDate_ts (TIMESTAMP_NTZ, NULL when unparseable) and parse_ok."""
-    return lines.withColumn("InvoiceDate_ts", parse_invoice_ts("InvoiceDate")).withColumn(
-        "parse_ok", F.col("InvoiceDate_ts").isNotNull()
-    )
+    parsed = with_parsed_fields(lines)
+    return parsed.withColumns(
+        {"InvoiceDate_ts": F.col("_ts"), "parse_ok": F.col("_ts").isNotNull()}
+    ).drop(*PARSED_HELPERS)
 
 
 def clean_lines(lines: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> DataFrame:
@@ -89,23 +84,21 @@ def clean_lines(lines: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> Dat
     Columns: the cleaned columns plus ``keep`` (landed_at by default, which
     orders first appearances).
     """
-    quantity_value, quantity = parse_quantity("Quantity")
-    price = parse_decimal("UnitPrice")
-    customer = F.coalesce(parse_customer_id("CustomerID"), F.lit(DEFAULT_CUSTOMER_ID))
+    parsed = with_parsed_fields(lines)
     description = F.when(is_missing("Description"), F.lit(DEFAULT_DESCRIPTION)).otherwise(F.col("Description"))
-    return lines.select(
+    return parsed.select(
         "file_name",
         "line_no",
         *keep,
         F.col("InvoiceNo"),
         F.col("StockCode"),
         description.alias("Description"),
-        quantity.alias("Quantity"),
-        parse_invoice_ts("InvoiceDate").alias("InvoiceDate"),
-        price.alias("UnitPrice"),
-        customer.alias("CustomerID"),
+        F.col("_qty_int").alias("Quantity"),
+        F.col("_ts").alias("InvoiceDate"),
+        F.col("_price").alias("UnitPrice"),
+        F.coalesce(F.col("_cust"), F.lit(DEFAULT_CUSTOMER_ID)).alias("CustomerID"),
         null_if_missing("Country").alias("Country"),
-        (quantity_value * price).cast(AMOUNT_TYPE).alias("SalesAmount"),
+        (F.col("_qty") * F.col("_price")).cast(AMOUNT_TYPE).alias("SalesAmount"),
     )
 
 

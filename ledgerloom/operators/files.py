@@ -11,19 +11,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import null_if_missing, parse_invoice_ts
-from ledgerloom.functions.columns import ISO_DATETIME, US_DATETIME
+from ledgerloom.functions import null_if_missing
+from ledgerloom.functions.columns import with_parsed_fields
 from ledgerloom.operators.validation import line_is_bad
 from ledgerloom.schemas import DEFAULT_CUSTOMER_ID, SOURCE_FIELDS
 
 
 def landed_files_inventory(lines: DataFrame) -> DataFrame:
     """One row per landed file: size, invoice-date range, date style, verdict."""
-    ts = parse_invoice_ts("InvoiceDate")
+    ts = F.col("_ts")
     parsed = ts.isNotNull()
-    us = parsed & F.col("InvoiceDate").rlike(US_DATETIME)
-    iso = parsed & F.col("InvoiceDate").rlike(ISO_DATETIME)
-    per_file = lines.groupBy("file_name").agg(
+    us = parsed & (F.col("_date_style") == "us")
+    iso = parsed & (F.col("_date_style") == "iso")
+    per_file = with_parsed_fields(lines).groupBy("file_name").agg(
         F.min("landed_at").alias("landed_at"),
         F.count(F.lit(1)).alias("lines"),
         F.min(ts).alias("first_invoice_at"),

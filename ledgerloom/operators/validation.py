@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.functions import is_missing, parse_invoice_ts, parse_quantity
+from ledgerloom.functions import is_missing
+from ledgerloom.functions.columns import with_parsed_fields
 from ledgerloom.schemas import TEXT_LIMITS
 
 
@@ -19,17 +20,15 @@ def _too_long(name: str) -> Column:
 
 
 def line_rules() -> list[tuple[str, str, Column]]:
-    """(rule, field, condition) for every reason a line rejects its file."""
-    quantity_value, _ = parse_quantity("Quantity")
+    """(rule, field, condition) for every reason a line rejects its file.
+
+    The conditions read the columns of ``with_parsed_fields``.
+    """
     return [
         ("missing_quantity", "Quantity", is_missing("Quantity")),
-        ("bad_quantity", "Quantity", ~is_missing("Quantity") & quantity_value.isNull()),
+        ("bad_quantity", "Quantity", ~is_missing("Quantity") & F.col("_qty").isNull()),
         ("missing_invoice_date", "InvoiceDate", is_missing("InvoiceDate")),
-        (
-            "bad_invoice_date",
-            "InvoiceDate",
-            ~is_missing("InvoiceDate") & parse_invoice_ts("InvoiceDate").isNull(),
-        ),
+        ("bad_invoice_date", "InvoiceDate", ~is_missing("InvoiceDate") & F.col("_ts").isNull()),
         ("missing_invoice_no", "InvoiceNo", is_missing("InvoiceNo")),
         ("missing_stock_code", "StockCode", is_missing("StockCode")),
         ("long_invoice_no", "InvoiceNo", _too_long("InvoiceNo")),
@@ -39,7 +38,7 @@ def line_rules() -> list[tuple[str, str, Column]]:
 
 
 def line_is_bad() -> Column:
-    """True when any rule applies to the line."""
+    """True when any rule applies to the line (over ``with_parsed_fields``)."""
     cond = F.lit(False)
     for _, _, rule in line_rules():
         cond = cond | F.coalesce(rule, F.lit(False))
@@ -59,7 +58,8 @@ def line_problems(lines: DataFrame) -> DataFrame:
         ]
     )
     return (
-        lines.select("file_name", "line_no", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("p"))
+        with_parsed_fields(lines)
+        .select("file_name", "line_no", F.explode(F.filter(hits, lambda x: x.isNotNull())).alias("p"))
         .select("file_name", "line_no", "p.rule", "p.value")
     )
 
@@ -70,7 +70,7 @@ def rejected_files(lines: DataFrame) -> DataFrame:
     The distinct is partially aggregated before its shuffle, so only a few
     names per task travel.  The result is one row per rejected file.
     """
-    return lines.filter(line_is_bad()).select("file_name").distinct()
+    return with_parsed_fields(lines).filter(line_is_bad()).select("file_name").distinct()
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
