@@ -89,18 +89,29 @@ def resent_file_detection(lines: DataFrame) -> DataFrame:
     """Files whose content repeats an earlier landed file line for line.
 
     Files are grouped by fingerprint; the earliest file of each group (by
-    landed_at, then file_name) is the original and every later member
-    names it in ``same_as``.  Grouping is an aggregation, so a group of
-    many copies never turns into pairs.
+    landed_at, then file_name) is the original and every later member is a
+    candidate copy of it.  Grouping is an aggregation, so a group of many
+    copies never turns into pairs.  Each candidate is then confirmed line by
+    line against its original (a join on the original's name and line_no),
+    so a fingerprint collision cannot produce a false match.
     """
     fp = file_fingerprints(lines)
     group = ["lines", "fp1", "fp2"]
     originals = fp.groupBy(*group).agg(F.min(F.struct("landed_at", "file_name")).alias("_first"))
-    return (
+    candidates = (
         fp.join(originals, group)
         .filter(F.col("file_name") != F.col("_first.file_name"))
         .select("file_name", F.col("_first.file_name").alias("same_as"))
     )
+    copy = lines.join(candidates, "file_name").select("file_name", "same_as", "line_no", line_content().alias("_c"))
+    original = lines.select(F.col("file_name").alias("same_as"), "line_no", line_content().alias("_o"))
+    mismatched = (
+        copy.join(original, ["same_as", "line_no"], "left")
+        .filter(~F.col("_c").eqNullSafe(F.col("_o")))
+        .select("file_name")
+        .distinct()
+    )
+    return candidates.join(mismatched, "file_name", "left_anti")
 
 
 def product_description_conflicts(clean: DataFrame) -> DataFrame:
