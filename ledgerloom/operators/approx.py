@@ -8,6 +8,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerloom.session import stage
 from ledgerloom.operators.reports import positive_sales, priced_sales, with_customers, with_dates
 
 
@@ -87,7 +88,7 @@ def approx_top_products_by_lines(star, support: float = 0.01, counters: int = 10
     )
     # The merged summary holds at most counters rows per task; it is
     # checkpointed so the data pass runs once, then the row total is read.
-    merged = summaries.groupBy("key").agg(F.sum("count").alias("count")).checkpoint(eager=True)
+    merged = stage(summaries.groupBy("key").agg(F.sum("count").alias("count")), "heavy-hitters")
     rows = merged.filter(F.col("key").isNull()).select("count").first()
     rows = int(rows[0]) if rows and rows[0] is not None else 0
     err = rows / (counters + 1)

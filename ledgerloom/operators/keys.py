@@ -1,13 +1,14 @@
 """Surrogate keys numbered 1..N by first appearance, at any scale.
 
-A global ``row_number()`` would pull every member into one task.  Instead the
-members are range-partitioned on the ordering, sorted inside each partition
-and checkpointed, which freezes the partitioning.  Each partition's size is
-counted, a running sum over those few counts gives every partition its
-starting number, and a row's number is that start plus its position inside
-the partition (from ``monotonically_increasing_id``).  This is the DataFrame
-form of ``zipWithIndex``: two narrow passes over the checkpoint, one shuffle
-for the range partitioning, and the only broadcast is one row per partition.
+A global ``row_number()`` would pull every member into one task.  Instead
+the members are range-partitioned on the ordering, sorted inside each
+partition and written as a staged Parquet table: one file per partition,
+named by the partition's number, rows in order.  Each file's row count is
+read, a running sum over those few counts gives every file its starting
+number, and a row's number is that start plus its row index inside the file
+(Parquet's ``_metadata.row_index``).  This is the DataFrame form of
+``zipWithIndex``: one shuffle for the range partitioning, two narrow reads
+of the staged table, and the only broadcast is one row per file.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.schemas import ARRIVAL_ORDER
-from ledgerloom.session import checkpoint_dir
+from ledgerloom.session import scratch_folder
 
 
 def _cols(cols: Sequence) -> list[Column]:
@@ -38,21 +39,22 @@ def number_rows(
     numbers do not depend on how the input is partitioned.
     """
     spark = df.sparkSession
-    checkpoint_dir(spark)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
-    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
-    located = ranged.withColumns(
-        {"_part": F.spark_partition_id(), "_seq": F.monotonically_increasing_id()}
+    path = scratch_folder(spark, "numbering")
+    df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).write.parquet(path)
+    staged = spark.read.parquet(path).select(
+        "*",
+        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long").alias("_part"),
+        F.col("_metadata.row_index").alias("_row"),
     )
-    sizes = located.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = sizes.select("_part", (F.sum("_size").over(running) - F.col("_size")).alias("_before"))
-    offset_in_part = F.col("_seq") - F.shiftleft(F.col("_part").cast("long"), 33)
     return (
-        located.join(F.broadcast(starts), "_part")
-        .withColumn(name, (F.lit(start) + F.col("_before") + offset_in_part).cast("long"))
-        .drop("_part", "_seq", "_before")
+        staged.join(F.broadcast(starts), "_part")
+        .withColumn(name, (F.lit(start) + F.col("_before") + F.col("_row")).cast("long"))
+        .drop("_part", "_row", "_before")
     )
 
 

@@ -33,7 +33,7 @@ from ledgerloom.operators.star import (
     star_lines,
 )
 from ledgerloom.operators.validation import accepted_lines, line_problems, rejected_files
-from ledgerloom.session import scratch_folder
+from ledgerloom.session import scratch_folder, stage
 from ledgerloom.schemas import CLEAN_COLUMNS, CUSTOMER_KEY, PRODUCT_KEY
 from ledgerloom.sources.tables import StoredStar, ingest_log, invoice_lines
 
@@ -104,7 +104,7 @@ def dim_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cleaned lines checkpointed, for jobs that read them several times."""
-    return _clean(spark, tables_dir).checkpoint(eager=True)
+    return stage(_clean(spark, tables_dir), "clean")
 
 
 def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows extracted, rejected, accepted and built into each star table."""
     lines = invoice_lines(spark, tables_dir)
-    clean = clean_sales(lines).checkpoint(eager=True)
+    clean = stage(clean_sales(lines), "clean")
     star = build_batch_star(clean)
 
     def count(name: str, df: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.star import Star
+from ledgerloom.session import stage
 
 DIMENSIONS = (("dim_date", "DateKey"), ("dim_product", "ProductKey"), ("dim_customer", "CustomerKey"))
 
@@ -46,7 +47,7 @@ def export_star_jdbc(
         except Exception as exc:
             if "not" not in str(exc).lower() and "exist" not in str(exc).lower():
                 raise
-        rows = rows.checkpoint(eager=True)
+        rows = stage(rows, "jdbc-dimension")
         _append(rows, url, target, properties, batchsize, num_partitions)
         written[dim] = rows.count()
     fact = star.fact.select(

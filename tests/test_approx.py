@@ -33,3 +33,33 @@ def test_heavy_hitters_exact_when_counters_suffice(spark):
     fact = spark.range(0, 5000).select((F.col("id") % 40).alias("ProductKey"))
     got = {r.productkey: r.approx_lines for r in approx_top_products_by_lines(SimpleNamespace(fact=fact)).collect()}
     assert got == {k: 125 for k in range(40)}
+
+
+def test_quantiles_and_distinct_customers_against_exact(spark, data_root):
+    import math
+    import os
+
+    from ledgerloom.operators import approx, reports
+    from ledgerloom.sources.tables import StoredStar
+
+    star = StoredStar(spark, os.path.join(data_root, "sf0.01"))
+    lines = reports.with_customers(reports.positive_sales(star.fact), star.dim_customer, "Country")
+    amounts = {}
+    for r in lines.select("Country", "SalesAmount").collect():
+        amounts.setdefault(r.Country, []).append(float(r.SalesAmount))
+    got = approx.approx_line_value_quantiles(star).collect()
+    assert len(got) == len(amounts)
+    for r in got:
+        values = sorted(amounts[r.country])
+        n = len(values)
+        assert r.lines == n
+        tolerance = max(1, math.ceil(0.01 * n))
+        for p, v in ((0.5, r.p50), (0.9, r.p90)):
+            target = math.ceil(p * n)
+            ranks = [i + 1 for i, x in enumerate(values) if x == v]
+            assert ranks and min(abs(k - target) for k in ranks) <= tolerance
+    exact = {(r.year, r.month): r.active_customers for r in reports.monthly_sales_trends(star).collect()}
+    estimated = {(r.year, r.month): r.approx_customers for r in approx.approx_customers_per_month(star).collect()}
+    assert set(exact) == set(estimated)
+    for key, count in exact.items():
+        assert abs(estimated[key] - count) <= 0.05 * count
