@@ -67,10 +67,14 @@ def line_problems(lines: DataFrame) -> DataFrame:
 def rejected_files(lines: DataFrame) -> DataFrame:
     """Distinct file_name of every file with at least one bad line.
 
-    The distinct is partially aggregated before its shuffle, so only a few
-    names per task travel.  The result is one row per rejected file.
+    Each line's verdict is a projected flag, aggregated per file with a
+    partial aggregate before the shuffle (one row per file per task), and
+    only then filtered.  Filtering the lines directly would let the
+    optimizer push the rule below the parse projections and repeat every
+    parse expression inside the predicate.
     """
-    return with_parsed_fields(lines).filter(line_is_bad()).select("file_name").distinct()
+    verdicts = with_parsed_fields(lines).select("file_name", line_is_bad().alias("_bad"))
+    return verdicts.groupBy("file_name").agg(F.max("_bad").alias("_bad")).filter("_bad").select("file_name")
 
 
 def accepted_lines(lines: DataFrame) -> DataFrame:
