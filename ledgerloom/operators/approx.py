@@ -87,7 +87,7 @@ def approx_top_products_by_lines(star, support: float = 0.01, counters: int = 10
         _misra_gries(counters), "key long, count long"
     )
     # The merged summary holds at most counters rows per task; it is
-    # checkpointed so the data pass runs once, then the row total is read.
+    # staged so the data pass runs once, then the row total is read.
     merged = stage(summaries.groupBy("key").agg(F.sum("count").alias("count")), "heavy-hitters")
     rows = merged.filter(F.col("key").isNull()).select("count").first()
     rows = int(rows[0]) if rows and rows[0] is not None else 0
