@@ -1,6 +1,6 @@
 """Cleaning of raw invoice lines into typed lines.
 
-The steps run in the source's order: defaults for missing customer numbers
+The steps run in a fixed order: defaults for missing customer numbers
 and descriptions, type coercion, the signed line amount (computed from the
 exact quantity before it is truncated to an integer) and the invoice
 timestamp.  No row is dropped and nothing is trimmed or case-folded; every

@@ -5,10 +5,10 @@ and ``dim_customer`` DataFrames and returns a lazy DataFrame.  Column names
 are lower case; money sums stay DECIMAL(38,4); means of money are the
 decimal sum divided by the count, as doubles.
 
-Three sales filters are in use, as in the original report views:
+Three sales filters are in use, each report keeping its own:
 positive quantity and price (``priced_sales``), positive quantity and
 amount (``positive_sales``), and positive quantity at any price
-(``sold_lines``).  Each report keeps its own.
+(``sold_lines``).
 
 Join strategy: the date dimension holds one row per calendar day, so its
 size is bounded and it is broadcast.  Product and customer dimensions grow
@@ -214,7 +214,7 @@ def customer_segmentation(star) -> DataFrame:
     )
 
 
-# Reports that go beyond the original nine views.
+# Reports beyond the nine published views.
 
 
 def invoice_totals(star) -> DataFrame:
