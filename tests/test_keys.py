@@ -64,3 +64,30 @@ def test_extend_dimension_keeps_stored_keys(spark):
         (8, "P5", "five", True),
         (9, "P1", "one ", True),
     ]
+
+
+def test_hot_pair_holding_a_third_of_lines(spark):
+    # made-up lines: one product pair holds a third of all lines, spread over files
+    from ledgerloom.operators.star import build_star
+
+    base = dt.datetime(2023, 1, 1)
+    rows = []
+    for i in range(6000):
+        code, desc = ("HOT", "HOT ITEM") if i % 3 == 0 else (f"P{i % 997}", f"ITEM {i % 997}")
+        rows.append((f"f{i % 40:02d}.csv", i // 40 + 1, base + dt.timedelta(hours=i % 40), code, desc))
+    data = [
+        (f, n, landed, str(1000 + n), code, desc, "2", "3/1/2023 10:00", "1.50", "12345", "X")
+        for f, n, landed, code, desc in rows
+    ]
+    lines = spark.createDataFrame(data, RAW_SCHEMA).repartition(13)
+    from ledgerloom.operators.cleaning import clean_lines
+
+    star = build_star(clean_lines(lines))
+    products = star.dim_product.collect()
+    assert sorted(r.ProductKey for r in products) == list(range(1, len(products) + 1))
+    fact = star.fact.groupBy("ProductKey").count().collect()
+    hot_key = [r.ProductKey for r in products if r.StockCode == "HOT"][0]
+    counts = {r.ProductKey: r["count"] for r in fact}
+    assert counts[hot_key] == 2000 and sum(counts.values()) == 6000
+    # the first line of all is file f00.csv line 1, which is the hot pair
+    assert hot_key == 1
