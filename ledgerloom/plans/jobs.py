@@ -87,18 +87,22 @@ def assign_surrogate_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def dim_timestamp_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exported date table of the batch: one row per distinct invoice timestamp."""
     return batch_dim_timestamp(_clean(spark, tables_dir))
 
 
 def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Date dimension of the batch: one row per day with an accepted line."""
     return batch_dim_date(_clean(spark, tables_dir))
 
 
 def dim_product_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product dimension of the batch with keys 1..N by first appearance."""
     return batch_dim_product(_clean(spark, tables_dir))
 
 
 def dim_customer_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer dimension of the batch with keys 1..N by first appearance."""
     return batch_dim_customer(_clean(spark, tables_dir))
 
 
@@ -108,6 +112,7 @@ def _clean_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fact_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fact rows of the batch with fresh surrogate keys, one per accepted line."""
     clean = _clean_once(spark, tables_dir)
     return batch_fact_sales(clean, batch_dim_product(clean), batch_dim_customer(clean))
 
@@ -118,16 +123,19 @@ def build_star_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def extend_product_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored products plus the batch's unseen pairs, keyed after the stored maximum."""
     stored = StoredStar(spark, tables_dir)
     return extend_dimension(stored.dim_product, _clean(spark, tables_dir), PRODUCT_KEY, "ProductKey")
 
 
 def extend_customer_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored customers plus the batch's unseen pairs, keyed after the stored maximum."""
     stored = StoredStar(spark, tables_dir)
     return extend_dimension(stored.dim_customer, _clean(spark, tables_dir), CUSTOMER_KEY, "CustomerKey")
 
 
 def extend_date_dimension_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored days plus the batch's days the warehouse lacks."""
     stored = StoredStar(spark, tables_dir)
     return extend_date_dimension(stored.dim_date, _clean(spark, tables_dir))
 
@@ -165,22 +173,27 @@ anonymous_sales_share_job = _report("anonymous_sales_share")
 
 
 def rfm_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary quintile scores per customer key."""
     return segments.rfm_scores(StoredStar(spark, tables_dir))
 
 
 def customer_segments_clustering_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """K-means customer segments on recency, frequency and spend."""
     return segments.customer_segments_clustering(StoredStar(spark, tables_dir))
 
 
 def approx_customers_per_month_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct active customers per month."""
     return approx.approx_customers_per_month(StoredStar(spark, tables_dir))
 
 
 def approx_line_value_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile of positive line amounts per country."""
     return approx.approx_line_value_quantiles(StoredStar(spark, tables_dir))
 
 
 def approx_top_products_by_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least 1% of fact rows, from bounded per-task summaries."""
     return approx.approx_top_products_by_lines(StoredStar(spark, tables_dir))
 
 
@@ -226,30 +239,37 @@ def reconcile_report_totals_job(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def ingest_log_latest_status_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current state of every file the ingest log mentions."""
     return ingest_log_latest_status(ingest_log(spark, tables_dir))
 
 
 def landed_files_inventory_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per landed file: size, date range, date style, verdict."""
     return files.landed_files_inventory(invoice_lines(spark, tables_dir))
 
 
 def duplicate_lines_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landed file, lines that repeat another line of the same file."""
     return files.duplicate_lines_report(invoice_lines(spark, tables_dir))
 
 
 def resent_file_detection_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed files that repeat an earlier file line for line."""
     return files.resent_file_detection(invoice_lines(spark, tables_dir))
 
 
 def product_description_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes carried under several descriptions."""
     return files.product_description_conflicts(_clean(spark, tables_dir))
 
 
 def customer_country_conflicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identified customers whose lines name more than one country."""
     return files.customer_country_conflicts(_clean(spark, tables_dir))
 
 
 def null_profile_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing cells per column before and after cleaning, accepted files only."""
     raw = accepted_lines(invoice_lines(spark, tables_dir))
     return quality.null_profile(raw, clean_lines(raw))
 
@@ -277,6 +297,7 @@ def row_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing required values in raw lines and in the stored star."""
     star = StoredStar(spark, tables_dir)
     return quality.union_all(
         [
@@ -292,6 +313,7 @@ def check_not_null_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_primary_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Repeated or missing keys in stored dimensions and the batch date table."""
     star = StoredStar(spark, tables_dir)
     return quality.union_all(
         [
@@ -308,6 +330,7 @@ def check_primary_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored facts whose keys have no dimension row."""
     star = StoredStar(spark, tables_dir)
     return quality.union_all(
         [
@@ -319,6 +342,7 @@ def check_foreign_keys_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_column_limits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text values longer than the warehouse column limits."""
     star = StoredStar(spark, tables_dir)
     return quality.union_all(
         [
@@ -334,6 +358,7 @@ def check_column_limits_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_problems_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every line-level reason that rejects a landed file."""
     return line_problems(invoice_lines(spark, tables_dir))
 
 
@@ -350,6 +375,7 @@ def quarantine_bad_files(lines: DataFrame, quarantine_root: str) -> DataFrame:
 
 
 def quarantine_bad_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine rejected files' lines in a new folder and list the reasons."""
     return quarantine_bad_files(invoice_lines(spark, tables_dir), scratch_folder(spark, "quarantine"))
 
 
