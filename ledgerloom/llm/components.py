@@ -22,7 +22,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of the longest chain, and no task holds a node's links.
     """
     edges = stage(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
-    before = None
+    state = lambda: edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
+    before = state()
     while True:
         both = edges.union(edges.select("other", "node"))
         larger = both.where("other > node").join(lowest_neighbours(both), "node")
@@ -31,8 +32,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         smaller = joined.select(F.col("other").alias("node"), F.col("lowest").alias("other"))
         smaller = smaller.union(joined.select("node", F.col("lowest").alias("other")))
         edges = stage(smaller.where("node != other").distinct(), "links")
-        now = edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-        if now == before:
+        if (now := state()) == before:
             break
         before = now
     tied = edges.select(F.col("node").alias("id"), F.col("other").alias("component"))

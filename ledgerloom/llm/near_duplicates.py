@@ -36,6 +36,8 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 20
 #: Documents per side of a block of signature comparisons.
 BLOCK = 256
+#: Rows of signatures that a task takes at a time, about.
+ROWS_AT_ONCE = 1 << 14
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
@@ -232,7 +234,10 @@ def near_duplicates(
     components = stage(connected_components(links), "components")
     by_chance = F.struct(F.xxhash64("id", "bucket"), F.col("id"))
     for pairs_of in (lambda rest: with_centres(rest, by_chance), lambda rest: across_components(rest, texts, similarity, miss)):
-        links = stage(links_among(pairs_of(stage(apart(components), "apart"))), "near")
+        rest = stage(apart(components), "apart")
+        if rest.isEmpty():
+            break
+        links = stage(links_among(pairs_of(rest)), "near")
         tied = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         components = stage(connected_components(tied.union(links)), "components")
 
@@ -245,35 +250,39 @@ def near_duplicates(
 def across_components(open_buckets: DataFrame, texts: DataFrame, similarity: float, miss: float) -> DataFrame:
     """Pairs (a, b) of a bucket's separate components whose signatures may be similar.
 
-    A bucket is dealt into blocks and every pair of its blocks is one group,
-    so a task holds two blocks at most and returns survivors only.
+    A bucket is dealt into blocks and every pair of its blocks is compared
+    by itself, so none needs more than two blocks in memory.  A task takes
+    several such comparisons at a time and returns survivors only.
     """
     sizes = open_buckets.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    packs = 1 + open_buckets.count() // ROWS_AT_ONCE
+    low, high = F.least("block", "with"), F.greatest("block", "with")
     dealt = (
         open_buckets.join(sizes, "bucket")
-        .withColumn("block", block)
+        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "component", "bucket", "block", F.least("block", "with").alias("low"), F.greatest("block", "with").alias("high"))
+        .withColumn("comparison", F.xxhash64("bucket", low, high))
+        .select("id", "component", "comparison", (F.col("block") == low).alias("first"), (F.col("block") == high).alias("second"))
+        .withColumn("pack", F.pmod("comparison", F.lit(packs)))
         .join(texts.select("id", "signature"), "id")
     )
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id", ignore_index=True)
-        first = group[group.block == group.low]
-        second = group[group.block == group.high]
-        one, other = signatures(first.signature), signatures(second.signature)
-        found = []
-        for place, row in enumerate(first.itertuples()):
-            differs = (second.component != row.component).to_numpy()
-            if row.low == row.high:
-                differs &= (second.id > row.id).to_numpy()
-            rest = other[differs]
-            near = may_be_similar(np.broadcast_to(one[place], rest.shape), rest, similarity, miss)
-            found += [(row.id, match) for match in second.id.to_numpy()[differs][near]]
-        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
-
-    return dealt.groupBy("bucket", "low", "high").applyInPandas(compare, "a long, b long")
+    def compare(pack: pd.DataFrame) -> pd.DataFrame:
+        pack = pack.sort_values(["comparison", "id"], ignore_index=True)
+        ids, components, signs = pack.id.to_numpy(), pack.component.to_numpy(), signatures(pack.signature)
+        first, second = pack["first"].to_numpy(), pack["second"].to_numpy()
+        found = [np.empty((0, 2), np.int64)]
+        edges = np.flatnonzero(np.diff(pack.comparison.to_numpy(), prepend=0, append=0) != 0)
+        for start, end in zip(edges[:-1], edges[1:], strict=True):
+            one, other = start + np.flatnonzero(first[start:end]), start + np.flatnonzero(second[start:end])
+            left, right = np.repeat(one, len(other)), np.tile(other, len(one))
+            apart = (components[left] != components[right]) & (ids[left] != ids[right])
+            left, right = left[apart], right[apart]
+            near = may_be_similar(signs[left], signs[right], similarity, miss)
+            found.append(np.sort(np.stack([ids[left[near]], ids[right[near]]], axis=1), axis=1))
+        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
+
+    return dealt.groupBy("pack").applyInPandas(compare, "a long, b long")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
