@@ -50,16 +50,16 @@ class WordBpe:
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, self.special)) + ")") if self.special else None
         self.ids_of = PieceCache(self.encode_piece)
 
-    def encode(self, text: str | None) -> list[int]:
+    def encode(self, text: str | None) -> np.ndarray:
         """Token ids of a whole text; none for a null or blank one."""
-        return list(chain.from_iterable(map(self.ids_of.__getitem__, self.splitter.split(text))))
+        return np.frombuffer(b"".join(map(self.ids_of.__getitem__, self.splitter.split(text))), np.int32)
 
-    def decode(self, ids) -> str:
+    def decode(self, ids: np.ndarray) -> str:
         """The tokens' own strings, joined by single spaces."""
-        return " ".join(map(self.tokens.__getitem__, ids))
+        return " ".join(map(self.tokens.__getitem__, ids.tolist()))
 
-    def encode_piece(self, piece: str) -> tuple[int, ...]:
-        """Ids of a piece of text, special tokens written in it included."""
+    def encode_piece(self, piece: str) -> bytes:
+        """Ids of a piece of text, special tokens written in it included, as 32-bit integers."""
         ids: list[int] = []
         for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
             if part in self.special:
@@ -69,7 +69,7 @@ class WordBpe:
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
                     letters = [*word[:-1], word[-1] + self.suffix]
                     ids += self.merge([self.vocab[letter] for letter in letters])
-        return tuple(ids)
+        return np.array(ids, np.int32).tobytes()
 
     def merge(self, ids: list[int]) -> list[int]:
         """Apply merges, lowest rank first and leftmost among equals."""
@@ -142,7 +142,7 @@ def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
             encoded, decoded = [], []
             for value in batch:
                 ids = bpe.encode(value.as_py())
-                encoded.append(np.array(ids, dtype=np.int32))
+                encoded.append(ids)
                 decoded.append(bpe.decode(ids))
             offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
             values = np.concatenate(encoded) if encoded else np.array([], dtype=np.int32)
