@@ -8,10 +8,6 @@ from ledgerloom.functions.columns import (
     date_key,
     is_missing,
     null_if_missing,
-    parse_customer_id,
-    parse_decimal,
-    parse_invoice_ts,
-    parse_quantity,
     weekday_name,
 )
 
@@ -22,9 +18,5 @@ __all__ = [
     "date_key",
     "is_missing",
     "null_if_missing",
-    "parse_customer_id",
-    "parse_decimal",
-    "parse_invoice_ts",
-    "parse_quantity",
     "weekday_name",
 ]

@@ -26,6 +26,8 @@ ISO_DATETIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
 
 PRICE_TYPE = DecimalType(18, 4)
 AMOUNT_TYPE = DecimalType(29, 4)
+#: Keeps enough places to truncate a number before it is rounded.
+WIDE_TYPE = DecimalType(38, 18)
 
 
 def _col(c) -> Column:
@@ -44,53 +46,6 @@ def null_if_missing(c) -> Column:
     return F.when(~is_missing(c), c)
 
 
-def parse_decimal(c, dtype: DecimalType = PRICE_TYPE) -> Column:
-    """Numeric text as an exact decimal; missing or malformed text gives NULL."""
-    return null_if_missing(c).try_cast(dtype)
-
-
-def parse_quantity(c) -> tuple[Column, Column]:
-    """(exact value, integer value truncated toward zero) of a quantity text.
-
-    Both are NULL when the text is missing, not a number, or too large for
-    an integer, which is what makes a quantity "unparseable".
-    """
-    value = parse_decimal(c)
-    whole = value.try_cast("int")
-    return F.when(whole.isNotNull(), value), whole
-
-
-def parse_customer_id(c) -> Column:
-    """Customer number text ('12345' or '12345.0') as an integer, else NULL."""
-    return parse_decimal(c, DecimalType(20, 4)).try_cast("int")
-
-
-def parse_invoice_ts(c) -> Column:
-    """Invoice date text as TIMESTAMP_NTZ, or NULL when it does not parse.
-
-    Both landed styles are split into their numeric fields and rebuilt with
-    ``try_make_timestamp_ntz``: the value is a wall-clock time, so the
-    session time zone cannot move it, and impossible dates such as
-    February 30 become NULL instead of rolling over.
-    """
-    c = _col(c)
-    parts = F.split(c, "[/: -]")
-
-    def at(i: int) -> Column:
-        return F.try_element_at(parts, F.lit(i)).try_cast("int")
-
-    us = c.rlike(US_DATETIME)
-    iso = c.rlike(ISO_DATETIME)
-    year = F.when(us, at(3)).when(iso, at(1))
-    month = F.when(us, at(1)).when(iso, at(2))
-    day = F.when(us, at(2)).when(iso, at(3))
-    hour = at(4)
-    minute = at(5)
-    second = F.coalesce(at(6), F.lit(0))
-    ts = F.try_make_timestamp_ntz(year, month, day, hour, minute, second)
-    return F.when((us | iso) & (second < 60), ts)
-
-
 def date_key(c) -> Column:
     """Calendar day of a date or timestamp as the integer yyyymmdd."""
     c = _col(c)
@@ -118,8 +73,9 @@ def calendar_columns(c) -> list[Column]:
 def with_parsed_fields(lines):
     """Adds the typed values of a raw line, each computed once.
 
-    Columns added: ``_qty`` (exact quantity, NULL when missing, not a number
-    or beyond an integer), ``_qty_int`` (truncated toward zero), ``_price``,
+    Columns added: ``_qty_any`` (quantity, NULL when missing or not a number),
+    ``_qty`` (the same, but NULL beyond an integer), ``_qty_int`` (truncated
+    toward zero), ``_price``,
     ``_cust`` (customer number or NULL) and ``_ts`` (invoice timestamp or
     NULL), plus the helpers ``_date_parts`` and ``_date_style`` ('us', 'iso'
     or NULL).
@@ -141,7 +97,7 @@ def with_parsed_fields(lines):
         }
     ).withColumns(
         {
-            "_qty_dec": F.col("_qty_txt").try_cast(PRICE_TYPE),
+            "_qty_dec": F.col("_qty_txt").try_cast(WIDE_TYPE),
             "_price": F.col("_price_txt").try_cast(PRICE_TYPE),
             "_cust": F.col("_cust_txt").try_cast(DecimalType(20, 4)).try_cast("int"),
         }
@@ -159,14 +115,15 @@ def with_parsed_fields(lines):
         staged.withColumns(
             {
                 "_qty_int": F.col("_qty_dec").try_cast("int"),
+                "_qty_any": F.col("_qty_dec").try_cast(PRICE_TYPE),
                 "_ts": F.when(second >= 60, F.lit(None).cast("timestamp_ntz"))
                 .when(style == "us", us_ts)
                 .when(style == "iso", iso_ts),
             }
         )
-        .withColumn("_qty", F.when(F.col("_qty_int").isNotNull(), F.col("_qty_dec")))
+        .withColumn("_qty", F.when(F.col("_qty_int").isNotNull(), F.col("_qty_any")))
         .drop("_qty_txt", "_price_txt", "_cust_txt", "_qty_dec")
     )
 
 
-PARSED_HELPERS = ("_qty", "_qty_int", "_price", "_cust", "_ts", "_date_parts", "_date_style")
+PARSED_HELPERS = ("_qty", "_qty_any", "_qty_int", "_price", "_cust", "_ts", "_date_parts", "_date_style")

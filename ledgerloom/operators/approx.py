@@ -2,13 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerloom.session import stage
 from ledgerloom.operators.reports import positive_sales, priced_sales, with_customers, with_dates
 
 
@@ -46,55 +42,17 @@ def approx_line_value_quantiles(star, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def _misra_gries(counters: int):
-    """Per-partition Misra-Gries summary of a key column.
-
-    Keeps at most ``counters`` keys; each kept count undercounts the true
-    count by at most rows/(counters+1).  The summary is updated one Arrow
-    batch at a time, so memory is bounded by the counter budget.
-    """
-
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            keys = batch["key"]
-            rows += len(keys)
-            summary = summary.add(keys.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"key": summary.index.astype("int64"), "count": summary.values.astype("int64")})
-        total = pd.DataFrame({"key": [None], "count": [rows]})
-        yield pd.concat([out, total], ignore_index=True).astype({"key": "Int64", "count": "int64"})
-
-    return summarise
-
-
-def approx_top_products_by_lines(star, support: float = 0.01, counters: int = 10000) -> DataFrame:
+def approx_top_products_by_lines(star, support: float = 0.01, tracked: int = 10000) -> DataFrame:
     """Products on at least ``support`` of all fact rows, with estimated counts.
 
-    One pass: every task condenses its rows into a Misra-Gries summary of at
-    most ``counters`` keys (Pandas over Arrow batches), and the summaries are
-    merged by a Spark group-by.  A merged count undercounts by at most
-    rows/(counters+1), so keys are reported when the estimate clears
-    ``support`` minus that bound, and the estimate is centred on the bound.
-    With the default 10000 counters the bound is 0.01% of the rows: every
-    key above 1% is reported, none below 0.99%, and each estimate is within
-    0.005% of the rows.
+    One pass with a bounded frequent-items sketch per task.  Counts are exact
+    while no more than ``tracked`` products occur, and otherwise off by a
+    small share of the rows.
     """
-    summaries = star.fact.select(F.col("ProductKey").alias("key")).mapInPandas(
-        _misra_gries(counters), "key long, count long"
-    )
-    # The merged summary holds at most counters rows per task; it is
-    # staged so the data pass runs once, then the row total is read.
-    merged = stage(summaries.groupBy("key").agg(F.sum("count").alias("count")), "heavy-hitters")
-    rows = merged.filter(F.col("key").isNull()).select("count").first()
-    rows = int(rows[0]) if rows and rows[0] is not None else 0
-    err = rows / (counters + 1)
-    return merged.filter(
-        F.col("key").isNotNull() & (F.col("count") >= F.lit(rows * support - err))
-    ).select(
-        F.col("key").alias("productkey"),
-        F.round(F.col("count") + F.lit(err / 2)).cast("long").alias("approx_lines"),
+    top = F.call_function("approx_top_k", F.col("ProductKey"), F.lit(round(1 / support)), F.lit(tracked))
+    found = star.fact.agg(top.alias("_top"), F.count(F.lit(1)).alias("_rows"))
+    return (
+        found.select("_rows", F.explode("_top").alias("_item"))
+        .filter(F.col("_item.count") >= F.col("_rows") * support)
+        .select(F.col("_item.item").alias("productkey"), F.col("_item.count").cast("long").alias("approx_lines"))
     )

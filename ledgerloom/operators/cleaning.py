@@ -60,12 +60,12 @@ def add_sales_amount(lines: DataFrame) -> DataFrame:
     Only lines whose Quantity text is a number are kept; the amount is NULL
     when the price is missing or unreadable.
     """
-    parsed = with_parsed_fields(lines).filter(F.col("_qty").isNotNull())
+    parsed = with_parsed_fields(lines).filter(F.col("_qty_any").isNotNull())
     return parsed.withColumns(
         {
-            "quantity_value": F.col("_qty"),
+            "quantity_value": F.col("_qty_any"),
             "unit_price": F.col("_price"),
-            "SalesAmount": (F.col("_qty") * F.col("_price")).cast(AMOUNT_TYPE),
+            "SalesAmount": (F.col("_qty_any") * F.col("_price")).cast(AMOUNT_TYPE),
         }
     ).drop(*PARSED_HELPERS)
 

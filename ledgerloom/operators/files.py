@@ -74,7 +74,8 @@ def file_fingerprints(lines: DataFrame) -> DataFrame:
     files get equal fingerprints when they have the same line count and the
     same fields at every line number (up to a 128-bit hash collision).
     """
-    fields = [F.col("line_no")] + [F.col(c) for c in SOURCE_FIELDS]
+    # The hash skips NULLs, so each field's absence is hashed beside it.
+    fields = [F.col("line_no"), *[part for c in SOURCE_FIELDS for part in (F.col(c), F.col(c).isNull())]]
     h1 = F.xxhash64(*fields)
     h2 = F.xxhash64(F.lit("second-seed"), *fields)
     return lines.groupBy("file_name").agg(
@@ -142,16 +143,17 @@ def customer_country_conflicts(clean: DataFrame) -> DataFrame:
 
 
 LATENESS_BANDS = ((7, "on_time"), (30, "8-30d"), (90, "31-90d"), (365, "91-365d"))
+DAY_MICROSECONDS = 24 * 3600 * 1_000_000
 
 
 def late_lines_report(clean: DataFrame) -> DataFrame:
     """Per landed file and lateness band: lines and their amount.
 
-    Lateness is the whole days from a line's invoice time to its file's
-    landing time; up to 7 days counts as on time.  Cleaned lines of
+    Lateness is the time from a line's invoice to its file's landing; up to
+    7 times 24 hours counts as on time.  Cleaned lines of
     accepted files only.
     """
-    days = F.datediff(F.to_date("landed_at"), F.to_date("InvoiceDate"))
+    days = F.timestamp_diff("MICROSECOND", F.col("InvoiceDate"), F.col("landed_at")) / DAY_MICROSECONDS
     band = F.lit(">365d")
     for limit, label in reversed(LATENESS_BANDS):
         band = F.when(days <= limit, label).otherwise(band)

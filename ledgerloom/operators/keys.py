@@ -42,14 +42,15 @@ def number_rows(
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = _cols(order)
     path = scratch_folder(spark, "numbering")
-    df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).write.parquet(path)
+    df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols).write.option("maxRecordsPerFile", 0).parquet(path)
     staged = spark.read.parquet(path).select(
         "*",
-        F.regexp_extract(F.col("_metadata.file_name"), r"part-(\d+)", 1).cast("long").alias("_part"),
+        F.col("_metadata.file_name").alias("_part"),
         F.col("_metadata.row_index").alias("_row"),
     )
     sizes = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    place = F.regexp_extract("_part", r"part-(\d+)", 1).cast("long")
+    running = Window.orderBy(place, "_part").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     starts = sizes.select("_part", (F.sum("_size").over(running) - F.col("_size")).alias("_before"))
     return (
         staged.join(F.broadcast(starts), "_part")

@@ -188,15 +188,21 @@ def day_of_week_patterns(star) -> DataFrame:
 def customer_metrics(star) -> DataFrame:
     """Per customer key and country: last purchase day, invoices, spend."""
     positive = F.col("SalesAmount") > 0
-    lines = with_dates(
-        with_customers(sold_lines(star.fact), star.dim_customer, "Country"), star.dim_date, "FullDate"
-    )
-    return lines.groupBy(F.col("CustomerKey").alias("customerkey"), F.col("Country").alias("country")).agg(
+    # Facts are reduced per key before customers are joined, so no task joins a large customer's lines.
+    per_key = with_dates(sold_lines(star.fact), star.dim_date, "FullDate").groupBy("CustomerKey").agg(
         F.max("FullDate").alias("last_purchase_date"),
         F.count_distinct("InvoiceNo").alias("frequency"),
         F.sum(F.when(positive, F.col("SalesAmount")).otherwise(F.lit(0))).cast("decimal(38,4)").alias("monetary_value"),
         money_mean(F.when(positive, F.col("SalesAmount"))).alias("avg_order_value"),
     )
+    return with_customers(per_key, star.dim_customer, "Country").select(
+        F.col("CustomerKey").alias("customerkey"),
+        F.col("Country").alias("country"),
+        "last_purchase_date",
+        "frequency",
+        "monetary_value",
+        "avg_order_value",
+    )
 
 
 def customer_segmentation(star) -> DataFrame:
@@ -320,26 +326,22 @@ def top_products_per_month(star, k: int = 5) -> DataFrame:
 
 def customer_cohort_retention(star) -> DataFrame:
     """Active identified customers by first-purchase month and months since."""
-    lines = with_dates(
-        with_customers(positive_sales(star.fact), star.dim_customer, "CustomerID").filter(
-            F.col("CustomerID") != -1
-        ),
-        star.dim_date,
-        "FullDate",
-    )
-    month_idx = F.year("FullDate") * 12 + F.month("FullDate") - 1
-    active = lines.select("CustomerKey", month_idx.alias("m")).distinct()
-    cohorts = active.groupBy("CustomerKey").agg(F.min("m").alias("cohort"))
-    sizes = cohorts.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    month = F.year("FullDate") * 12 + F.month("FullDate") - 1
+    months = with_dates(positive_sales(star.fact), star.dim_date, "FullDate").select("CustomerKey", month.alias("m")).distinct()
+    active = with_customers(months, star.dim_customer, "CustomerID").filter(F.col("CustomerID") != -1)
+    # A customer has one row per active month, and is active in its first.
+    cohort = F.min("m").over(Window.partitionBy("CustomerKey"))
     activity = (
-        active.join(cohorts, "CustomerKey")
+        active.withColumn("cohort", cohort)
         .groupBy("cohort", (F.col("m") - F.col("cohort")).alias("months_since"))
         .agg(F.count(F.lit(1)).alias("active_customers"))
     )
+    starters = F.max(F.when(F.col("months_since") == 0, F.col("active_customers")))
+    activity = activity.withColumn("cohort_size", starters.over(Window.partitionBy("cohort")))
     label = F.format_string(
         "%04d-%02d", (F.col("cohort") / 12).cast("int"), (F.col("cohort") % 12 + 1).cast("int")
     )
-    return activity.join(sizes, "cohort").select(
+    return activity.select(
         label.alias("cohort_month"),
         F.col("months_since").cast("int"),
         "cohort_size",
@@ -399,3 +401,52 @@ REPORTS = {
     "day_of_week_patterns": day_of_week_patterns,
     "customer_segmentation": customer_segmentation,
 }
+
+
+def product_key_history(star) -> DataFrame:
+    """Per stored product key, its code and description and its first and last day sold.
+
+    Reveals codes that were renamed, and keys that never sold.
+    """
+    sold = with_dates(sold_lines(star.fact), star.dim_date, "FullDate").groupBy("ProductKey").agg(
+        F.min("FullDate").alias("first_sold"), F.max("FullDate").alias("last_sold")
+    )
+    return star.dim_product.join(sold, "ProductKey", "left").select(
+        F.col("StockCode").alias("stockcode"),
+        F.col("ProductKey").alias("productkey"),
+        F.col("Description").alias("description"),
+        "first_sold",
+        "last_sold",
+    )
+
+
+def price_change_history(star) -> DataFrame:
+    """Unit prices per product and month, and how they moved since its previous month.
+
+    Changes are of the lowest and of the highest price, and NULL in a
+    product's first month.  Zero and negative prices count.
+    """
+    prices = F.array_sort(F.collect_set("UnitPrice"))
+    monthly = (
+        with_dates(sold_lines(star.fact).filter(F.col("UnitPrice").isNotNull()), star.dim_date, "Year", "Month")
+        .groupBy(F.col("ProductKey").alias("productkey"), F.col("Year").alias("year"), F.col("Month").alias("month"))
+        .agg(prices.alias("prices"), F.min("UnitPrice").alias("low"), F.max("UnitPrice").alias("high"))
+    )
+    by_month = Window.partitionBy("productkey").orderBy("year", "month")
+    change = lambda name: (F.col(name) - F.lag(name).over(by_month)).cast("decimal(19,4)")
+    return monthly.select(
+        "productkey", "year", "month", "prices", change("low").alias("lowest_change"), change("high").alias("highest_change")
+    )
+
+
+def returns_without_sale(star) -> DataFrame:
+    """Cancellation lines whose customer never bought the product on an earlier day.
+
+    The first day of purchase per customer and product is enough to decide,
+    so purchases are reduced to that before the join.
+    """
+    buyer = ["CustomerKey", "ProductKey"]
+    first_bought = sold_lines(star.fact).groupBy(*buyer).agg(F.min("DateKey").alias("_first"))
+    cancelled = star.fact.filter(F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0))
+    unexplained = F.col("_first").isNull() | (F.col("_first") >= F.col("DateKey"))
+    return cancelled.join(first_bought, buyer, "left").filter(unexplained).select(*star.fact.columns)

@@ -393,3 +393,16 @@ def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_lines_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines per landed file and lateness band."""
     return files.late_lines_report(_clean(spark, tables_dir))
+
+
+def product_key_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.product_key_history(StoredStar(spark, tables_dir))
+
+
+def price_change_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.price_change_history(StoredStar(spark, tables_dir))
+
+
+def returns_without_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    columns = ["InvoiceNo", "DateKey", "ProductKey", "CustomerKey", "Quantity", "UnitPrice", "SalesAmount", "load_id"]
+    return reports.returns_without_sale(StoredStar(spark, tables_dir)).select(*columns)

@@ -11,6 +11,8 @@ idempotent loads.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
 from ledgerloom.operators.star import Star
@@ -18,6 +20,11 @@ from ledgerloom.session import stage
 
 DIMENSIONS = (("dim_date", "DateKey"), ("dim_product", "ProductKey"), ("dim_customer", "CustomerKey"))
 
+#: How databases word that a table is missing.
+MISSING_TABLE = re.compile(
+    r"(relation|table|object).{0,200}(does not exist|doesn't exist|not found)|no such table|invalid object name", re.I | re.S
+)
+
 
 def export_star_jdbc(
     star: Star,
@@ -45,7 +52,7 @@ def export_star_jdbc(
             stored = spark.read.jdbc(url, target, properties=properties).select(key)
             rows = rows.join(stored, key, "left_anti")
         except Exception as exc:
-            if "not" not in str(exc).lower() and "exist" not in str(exc).lower():
+            if not MISSING_TABLE.search(str(exc)):
                 raise
         rows = stage(rows, "jdbc-dimension")
         _append(rows, url, target, properties, batchsize, num_partitions)

@@ -21,23 +21,9 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_thin_input(df: DataFrame) -> DataFrame:
-    """Spread a scan that has fewer splits than the cluster has task slots.
-
-    Parsing raw lines is CPU-bound and runs where the scan runs; a small
-    table stored as one row group would otherwise be parsed by one task.
-    A large input already has many splits, so it is returned unchanged and
-    pays no extra shuffle.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def invoice_lines(spark: SparkSession, root: str) -> DataFrame:
-    """The raw landed lines, spread over the task slots when the scan is thin."""
-    return spread_thin_input(read_table(spark, root, "invoice_lines"))
+    """The raw landed lines."""
+    return read_table(spark, root, "invoice_lines")
 
 
 def ingest_log(spark: SparkSession, root: str) -> DataFrame:

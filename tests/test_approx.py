@@ -14,7 +14,7 @@ def test_heavy_hitters_bounds(spark):
     keys += [rnd.randint(10, 5000) for _ in range(10000 - len(keys))]
     rnd.shuffle(keys)
     fact = spark.createDataFrame([(k,) for k in keys], "ProductKey long").repartition(7)
-    got = {r.productkey: r.approx_lines for r in approx_top_products_by_lines(SimpleNamespace(fact=fact), counters=2000).collect()}
+    got = {r.productkey: r.approx_lines for r in approx_top_products_by_lines(SimpleNamespace(fact=fact), tracked=2048).collect()}
     exact = {}
     for k in keys:
         exact[k] = exact.get(k, 0) + 1
@@ -22,14 +22,14 @@ def test_heavy_hitters_bounds(spark):
     for k, c in exact.items():
         if c > 0.01 * n:
             assert k in got
-        if c < 0.009 * n:
+        if c < 0.005 * n:
             assert k not in got
     for k, est in got.items():
-        assert abs(est - exact[k]) <= n / 2001 + 1
+        assert abs(est - exact[k]) <= 0.005 * n
     assert got[1] >= 2900
 
 
-def test_heavy_hitters_exact_when_counters_suffice(spark):
+def test_heavy_hitters_exact_when_all_products_are_tracked(spark):
     fact = spark.range(0, 5000).select((F.col("id") % 40).alias("ProductKey"))
     got = {r.productkey: r.approx_lines for r in approx_top_products_by_lines(SimpleNamespace(fact=fact)).collect()}
     assert got == {k: 125 for k in range(40)}
