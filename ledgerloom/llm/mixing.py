@@ -22,6 +22,8 @@ from ledgerloom.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 #: Ranges per step; the last one holds about one in a million documents.
 RANGES = 1000
+#: Tables of a row per source are broadcast up to so many sources, about 10 MB, and joined by shuffle beyond.
+BROADCAST_SOURCES = 100_000
 
 
 def word_count(text: Column) -> Column:
@@ -98,6 +100,8 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
         F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("liking")).alias("liked_size")
     )
     sources = stage(source_targets(totals, max_copies), "mix-targets")
+    # Keeps the documents of a large source spread over all tasks.
+    per_source = F.broadcast if sources.count() <= BROADCAST_SOURCES else lambda table: table
 
     chance = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     expected = F.when(F.col("size") > 0, F.col("liking") * F.col("target") / F.col("liked_size")).otherwise(0.0)
@@ -106,7 +110,7 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
     typical = F.greatest(F.pmod(F.expr("target / greatest(source_size, 1)"), F.lit(1.0)), F.lit(1e-6))
     spread = F.col("rank") * odds(typical)
     drawn = (
-        sized.join(sources, F.col("source").eqNullSafe(F.col("name")))
+        sized.join(per_source(sources), F.col("source").eqNullSafe(F.col("name")))
         .withColumn("expected", F.least(expected, F.lit(float(max_copies))))
         .withColumn("sure", F.floor("expected"))
         .withColumn("rank", F.when(rest > 1e-9, odds(chance) / odds(rest)))
@@ -121,9 +125,9 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
         .withColumn("budget", F.col("target") - F.sum("sure_size").over(per_place))
         .where("wide is not null")
     )
-    in_wide = drawn.join(range_that_passes(by_range, "wide"), "place").where("wide = cut").drop("cut")
+    in_wide = drawn.join(per_source(range_that_passes(by_range, "wide")), "place").where("wide = cut").drop("cut")
     by_range = in_wide.groupBy("place", "fine", "budget").agg(F.sum("size").alias("size"))
-    in_fine = in_wide.drop("budget").join(range_that_passes(by_range, "fine"), "place").where("fine = cut")
+    in_fine = in_wide.drop("budget").join(per_source(range_that_passes(by_range, "fine")), "place").where("fine = cut")
     passed = F.sum("size").over(per_place.orderBy("rank", "doc_id"))
     stops = (
         in_fine.withColumn("passed", passed)
@@ -135,7 +139,7 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
     sampled = F.col("rank").isNotNull() & (
         F.col("stop").isNull() | (F.struct("rank", "doc_id") < F.struct("stop.rank", "stop.doc_id"))
     )
-    decided = drawn.join(stops, "place", "left").withColumn("sampled", sampled)
+    decided = drawn.join(per_source(stops), "place", "left").withColumn("sampled", sampled)
     miss = F.abs(F.col("size") - F.col("stop.gap"))
     fillers = (
         decided.where(~F.col("sampled") & F.col("rank").isNotNull() & (miss < F.col("stop.gap")))
@@ -145,7 +149,7 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
     fills = F.coalesce(F.col("doc_id") == F.col("filler"), F.lit(False))
     copies = F.col("sure") + (F.col("sampled") | fills).cast("long")
     return (
-        decided.join(fillers, "place", "left")
+        decided.join(per_source(fillers), "place", "left")
         .withColumn("copies", copies)
         .select("doc_id", "source", "size", "source_size", "target", "copies", F.expr("copies * size").alias("taken"))
     )
