@@ -60,6 +60,8 @@ class WordBpe:
 
     def encode_piece(self, piece: str) -> bytes:
         """Ids of a piece of text, special tokens written in it included, as 32-bit integers."""
+        if piece.isascii() and piece.isalpha() and piece.islower():  # one word, normal as it is
+            return np.array(self.encode_word(piece), np.int32).tobytes()
         ids: list[int] = []
         for part in self.special_pattern.split(piece) if self.special_pattern else [piece]:
             if part in self.special:
@@ -67,10 +69,14 @@ class WordBpe:
             elif part:
                 normal = self.library.normalizer.normalize_str(part)
                 for word, _ in self.library.pre_tokenizer.pre_tokenize_str(normal):
-                    letters = [*word[:-1], word[-1] + self.suffix]
-                    ids += self.merge([self.vocab[letter] for letter in letters])
+                    ids += self.encode_word(word)
         return np.array(ids, np.int32).tobytes()
 
+    def encode_word(self, word: str) -> list[int]:
+        """Ids of one word, given with a character for each of its bytes."""
+        letters = [*word[:-1], word[-1] + self.suffix]
+        return self.merge([self.vocab[letter] for letter in letters])
+
     def merge(self, ids: list[int]) -> list[int]:
         """Apply merges, lowest rank first and leftmost among equals."""
         count = len(ids)
