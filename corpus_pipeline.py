@@ -27,14 +27,20 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Keeps every text that has letters, with the language found as its ``lang``."""
-    found = documents.withColumn("found", identify(F.col("text"), learn_languages(documents)))
-    return found.where("found.score > 0").withColumn("lang", F.col("found.language")).drop("found")
+    network = learn_languages(documents)
+    found = documents.select(F.struct("*").alias("document"), identify(F.col("text"), network).alias("found"))
+    kept = found.where("found.score > 0").select(F.col("document").withField("lang", F.col("found.language")).alias("document"))
+    return kept.select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near-duplicates."""
-    kept = near_duplicates(documents).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "left_semi").select(documents.columns)
+    """Keeps the first document of every group of near-duplicates.
+
+    Rows that repeat a doc_id are one document, which stays or goes as a
+    whole.  A document without doc_id stays.
+    """
+    gone = near_duplicates(documents).where("not kept").select("doc_id")
+    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
 
 
 def without_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,9 +50,11 @@ def without_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str)
 
 def mixed_by_source(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
     """Repeats or drops documents until the sources have their target weights."""
-    copies = mix_sources(documents).where("copies > 0").select("doc_id", "copies")
-    repeated = documents.join(copies, "doc_id").withColumn("copy", F.explode(F.expr("sequence(1, copies)")))
-    return repeated.select(documents.columns)
+    copies = mix_sources(documents).where("copies > 0").select("doc_id", "source", F.col("copies").cast("int")).distinct()
+    whole = documents.select(F.struct("*").alias("document"))
+    same = F.col("document.doc_id").eqNullSafe(F.col("doc_id")) & F.col("document.source").eqNullSafe(F.col("source"))
+    repeated = whole.join(copies, same).select(F.explode(F.array_repeat("document", F.col("copies"))).alias("document"))
+    return repeated.select("document.*")
 
 
 def encoded(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
