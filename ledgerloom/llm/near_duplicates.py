@@ -11,7 +11,7 @@ Groups of copies can be very large, so pairs within a group are never all
 made.  Documents with equal shingle sets are one to begin with.  The rest of
 a bucket meets one centre first, then a few others, and only where a bucket
 still falls into separate groups do the remaining pairs across them count;
-their signatures are compared block by block inside tasks.
+they are compared and verified block by block inside tasks.
 """
 
 from __future__ import annotations
@@ -36,8 +36,9 @@ HASHES = BANDS * BAND_ROWS
 BATCH = 20
 #: Documents per side of a block of signature comparisons.
 BLOCK = 256
-#: Rows of signatures that a task takes at a time, about.
-ROWS_AT_ONCE = 1 << 14
+#: Shingles of the texts that a task takes at a time, about, and columns of a matrix of them.
+SHINGLES_AT_ONCE = 1 << 22
+COLUMNS_AT_ONCE = 1 << 12
 
 _RANDOM = np.random.default_rng(20240229)
 _BYTE_VALUES = _RANDOM.integers(0, 1 << 64, 256, np.uint64)
@@ -233,11 +234,13 @@ def near_duplicates(
     links = stage(links_among(with_centres(apart(None), F.col("id"))), "near")
     components = stage(connected_components(links), "components")
     by_chance = F.struct(F.xxhash64("id", "bucket"), F.col("id"))
-    for pairs_of in (lambda rest: with_centres(rest, by_chance), lambda rest: across_components(rest, texts, similarity, miss)):
+    by_new_centres = lambda rest: links_among(with_centres(rest, by_chance))
+    by_blocks = lambda rest: links_across(rest, texts, words, similarity, miss)
+    for more_links in (by_new_centres, by_blocks):
         rest = stage(apart(components), "apart")
         if rest.isEmpty():
             break
-        links = stage(links_among(pairs_of(rest)), "near")
+        links = stage(more_links(rest), "near")
         tied = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
         components = stage(connected_components(tied.union(links)), "components")
 
@@ -247,42 +250,80 @@ def near_duplicates(
     )
 
 
-def across_components(open_buckets: DataFrame, texts: DataFrame, similarity: float, miss: float) -> DataFrame:
-    """Pairs (a, b) of a bucket's separate components whose signatures may be similar.
-
-    A bucket is dealt into blocks and every pair of its blocks is compared
-    by itself, so none needs more than two blocks in memory.  A task takes
-    several such comparisons at a time and returns survivors only.
+def shared_shingles(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the sets have in common, as a matrix."""
+    owners = np.repeat(np.arange(len(sets)), [len(part) for part in sets])
+    _, columns, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    numbers = np.where(counts > 1, np.cumsum(counts > 1) - 1, -1)[columns]
+    order = np.argsort(numbers, kind="stable")
+    owners, numbers = owners[order], numbers[order]
+    shared = np.zeros((len(sets), len(sets)))
+    for start in range(0, int(numbers[-1]) + 1, COLUMNS_AT_ONCE):
+        part = slice(*np.searchsorted(numbers, [start, start + COLUMNS_AT_ONCE]))
+        present = np.zeros((len(sets), COLUMNS_AT_ONCE), np.float32)
+        present[owners[part], numbers[part] - start] = 1
+        shared += present @ present.T
+    return shared
+
+
+def links_across(open_buckets: DataFrame, texts: DataFrame, words: int, similarity: float, miss: float) -> DataFrame:
+    """Links (a, b) between the separate components of each bucket.
+
+    Members outside of a bucket's largest component meet all its members.
+    Both are dealt into blocks and each two blocks are compared by
+    themselves: signatures first, then the full sets of the survivors.  So a
+    comparison holds two blocks in memory, texts travel once per block and
+    not per pair, and one link at most returns for each two components.
     """
-    sizes = open_buckets.groupBy("bucket").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    packs = 1 + open_buckets.count() // ROWS_AT_ONCE
-    low, high = F.least("block", "with"), F.greatest("block", "with")
+    parts = open_buckets.groupBy("bucket", "component").agg(F.count("*").alias("n"))
+    sizes = parts.groupBy("bucket").agg(
+        F.max_by("component", F.struct("n", "component")).alias("main"),
+        F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"),
+        F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("stray_blocks"),
+    )
+    block_of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
+    meeting = lambda stray_block, block, stray: F.struct(
+        F.xxhash64("bucket", stray_block, block).alias("comparison"), F.lit(stray).alias("stray")
+    )
+    as_member = F.transform(F.expr("sequence(0, stray_blocks - 1)"), lambda other: meeting(other, block_of("blocks"), False))
+    as_stray = F.transform(F.expr("sequence(0, blocks - 1)"), lambda other: meeting(block_of("stray_blocks"), other, True))
     dealt = (
         open_buckets.join(sizes, "bucket")
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
-        .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumn("comparison", F.xxhash64("bucket", low, high))
-        .select("id", "component", "comparison", (F.col("block") == low).alias("first"), (F.col("block") == high).alias("second"))
-        .withColumn("pack", F.pmod("comparison", F.lit(packs)))
-        .join(texts.select("id", "signature"), "id")
+        .join(texts.select("id", "n_shingles"), "id")
+        .withColumn("meeting", F.explode(F.when(F.col("component") == F.col("main"), as_member).otherwise(F.concat(as_member, as_stray))))
+        .select("id", "component", "n_shingles", "meeting.*")
     )
+    packs = 1 + (dealt.agg(F.sum("n_shingles")).first()[0] or 0) // SHINGLES_AT_ONCE
+    packed = dealt.drop("n_shingles").withColumn("pack", F.pmod("comparison", F.lit(packs)))
+    percent = round(100 * similarity)
 
     def compare(pack: pd.DataFrame) -> pd.DataFrame:
         pack = pack.sort_values(["comparison", "id"], ignore_index=True)
         ids, components, signs = pack.id.to_numpy(), pack.component.to_numpy(), signatures(pack.signature)
-        first, second = pack["first"].to_numpy(), pack["second"].to_numpy()
-        found = [np.empty((0, 2), np.int64)]
+        stray, texts_here = pack.stray.to_numpy(), dict(zip(pack.id, pack.text, strict=True))
+        set_of = lru_cache(maxsize=4 * BLOCK)(lambda number: shingle_set(texts_here[number], words))
+        found = []
         edges = np.flatnonzero(np.diff(pack.comparison.to_numpy(), prepend=0, append=0) != 0)
         for start, end in zip(edges[:-1], edges[1:], strict=True):
-            one, other = start + np.flatnonzero(first[start:end]), start + np.flatnonzero(second[start:end])
+            one, other = start + np.flatnonzero(stray[start:end]), start + np.flatnonzero(~stray[start:end])
             left, right = np.repeat(one, len(other)), np.tile(other, len(one))
-            apart = (components[left] != components[right]) & (ids[left] != ids[right])
+            apart = components[left] != components[right]
             left, right = left[apart], right[apart]
             near = may_be_similar(signs[left], signs[right], similarity, miss)
-            found.append(np.sort(np.stack([ids[left[near]], ids[right[near]]], axis=1), axis=1))
-        return pd.DataFrame(np.unique(np.concatenate(found), axis=0), columns=["a", "b"])
-
-    return dealt.groupBy("pack").applyInPandas(compare, "a long, b long")
+            if not len(near):
+                continue
+            met, places = np.unique(ids[np.stack([left[near], right[near]])], return_inverse=True)
+            left_set, right_set = places.reshape(2, -1)
+            sets = [set_of(number) for number in met.tolist()]
+            lengths = np.array([len(part) for part in sets])
+            shared = shared_shingles(sets)[left_set, right_set]
+            linked = near[100 * shared >= percent * (lengths[left_set] + lengths[right_set] - shared)]
+            table = {"a": ids[left[linked]], "b": ids[right[linked]], "c": components[left[linked]], "d": components[right[linked]]}
+            found.append(pd.DataFrame(table).drop_duplicates(["c", "d"]))
+        return pd.concat(found)[["a", "b"]] if found else pd.DataFrame({"a": ids[:0], "b": ids[:0]})
+
+    described = packed.join(texts.select("id", "signature", "text"), "id")
+    return described.groupBy("pack").applyInPandas(compare, "a long, b long")
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -74,6 +74,29 @@ def test_near_duplicates_equal_brute_force(spark):
     assert [tuple(row)[1:] for row in found] == brute_force_groups(texts, 4)
 
 
+def test_blocks_of_a_bucket_find_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK", 4)
+    random.seed(9)
+    base = [str(random.randrange(10**6)) for _ in range(200)]
+    texts = []
+    for n in range(40):
+        copy = list(base)
+        for place in random.sample(range(200), n % 14):
+            copy[place] = f"new{n}"
+        texts.append(" ".join(copy))
+    described = documents(spark, texts).select("doc_id", "text", near_duplicates.sketch(F.col("text"), 4).alias("s"))
+    described = described.select(F.col("doc_id").alias("id"), "text", "s.*")
+    component = F.when(F.col("id") < 15, F.lit(0)).otherwise(F.col("id"))
+    bucket = described.select("id", F.lit(1).alias("bucket"), component.alias("component"))
+    links = near_duplicates.links_across(bucket, described, 4, 0.8, 1e-4).collect()
+    part = lambda n: 0 if n < 15 else n
+    sets = [{tuple(text.split()[n : n + 4]) for n in range(197)} for text in texts]
+    alike = lambda a, b: 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])
+    wanted = {frozenset((part(a), part(b))) for a in range(40) for b in range(a) if part(a) != part(b) and alike(a, b)}
+    assert wanted and all(alike(a, b) for a, b in links)
+    assert {frozenset((part(a), part(b))) for a, b in links} == wanted
+
+
 def test_signatures_keep_similar_pairs():
     least = near_duplicates.least_matches(0.8, 1e-4)
     assert all(0 < few < near_duplicates.BATCH * (n + 1) for n, few in enumerate(least))
