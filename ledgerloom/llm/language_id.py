@@ -150,7 +150,8 @@ def identify(text: Column, network: Network) -> Column:
             names, scores = zip(*found, strict=True) if found else ((), ())
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["language", "score"])
 
-    return identified(text)
+    # Else a filter on the result would make Spark read every text twice.
+    return identified.asNondeterministic()(text)
 
 
 def learn_languages(labelled: DataFrame, per_language: int = 250, windows_each: int = 8) -> Network:
