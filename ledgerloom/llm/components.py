@@ -18,22 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Takes rows (a, b) and returns (id, component) for every id in them.
     Alternating star steps tie each node's larger, then its smaller
-    neighbours to the lowest of them.  The number of rounds grows with the
-    logarithm of the longest chain, and no task holds a node's links.
+    neighbours to the lowest of them, until every component is one star.  The
+    number of rounds grows with the logarithm of the longest chain, and no
+    task holds a node's links.
     """
     edges = stage(links.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("other")).distinct(), "links")
-    state = lambda: edges.agg(F.count("*"), F.bit_xor(F.xxhash64("node", "other"))).first()
-    before = state()
-    while True:
+    while not stars(edges):
         both = edges.union(edges.select("other", "node"))
         larger = both.where("other > node").join(lowest_neighbours(both), "node")
-        larger = larger.select(F.col("other").alias("node"), F.col("lowest").alias("other")).where("node != other").distinct()
+        larger = larger.select(F.col("other").alias("node"), F.col("lowest").alias("other")).where("node != other")
         joined = larger.join(lowest_neighbours(larger), "node")
-        smaller = joined.select(F.col("other").alias("node"), F.col("lowest").alias("other"))
-        smaller = smaller.union(joined.select("node", F.col("lowest").alias("other")))
+        smaller = joined.select(F.explode(F.array("node", "other")).alias("node"), F.col("lowest").alias("other"))
         edges = stage(smaller.where("node != other").distinct(), "links")
-        if (now := state()) == before:
-            break
-        before = now
     tied = edges.select(F.col("node").alias("id"), F.col("other").alias("component"))
     return tied.union(tied.select("component", "component").distinct())
+
+
+def stars(edges: DataFrame) -> bool:
+    """Whether each ``node`` has one edge and none is the ``other`` of an edge."""
+    ends = edges.selectExpr("node as id", "1 as up").union(edges.selectExpr("other", "0"))
+    counted = ends.groupBy("id").agg(F.sum("up").alias("up"), F.count("*").alias("n"))
+    return counted.where("up > 0 and n > 1").isEmpty()
