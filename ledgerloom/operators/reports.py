@@ -82,6 +82,24 @@ def monthly_sales_trends(star) -> DataFrame:
     )
 
 
+def monthly_trends_of_lines(clean: DataFrame) -> DataFrame:
+    """``monthly_sales_trends`` of cleaned lines that have no keys yet.
+
+    A customer is a pair of CustomerID and Country, as in the dimension.
+    """
+    return (
+        priced_sales(clean)
+        .groupBy(F.year("InvoiceDate").alias("year"), F.month("InvoiceDate").alias("month"))
+        .agg(
+            F.count_distinct("InvoiceNo").alias("orders"),
+            F.sum("SalesAmount").cast("decimal(38,4)").alias("revenue"),
+            F.sum(F.col("Quantity").cast("long")).alias("units_sold"),
+            F.count_distinct(F.struct("CustomerID", "Country")).alias("active_customers"),
+        )
+        .orderBy("year", "month")
+    )
+
+
 def customer_value_analysis(star) -> DataFrame:
     """Customers, revenue, mean line value and orders per customer country."""
     return (

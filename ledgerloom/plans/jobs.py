@@ -380,9 +380,8 @@ def quarantine_bad_files_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_monthly_sales_trends_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly trends of the landed batch itself: landed lines are validated,
-    cleaned and keyed into a fresh star, and the monthly report runs on it."""
-    return reports.monthly_sales_trends(build_batch_star(_clean_once(spark, tables_dir)))
+    """Monthly trends of the landed batch itself, before any load."""
+    return reports.monthly_trends_of_lines(_clean(spark, tables_dir))
 
 
 def load_audit_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -65,3 +65,24 @@ def test_stream_reports(spark, tmp_path):
     assert daily["2021-01-04"][:2] == (0, 4)
     assert daily["2021-04-11"][:2] == (1, 1)
     assert float(daily["2021-04-11"][2]) == 0.0
+
+
+def test_ingest_skips_finished_files_and_replaces_stopped_ones(spark, tmp_path):
+    root, wh = _landing(tmp_path), Warehouse(spark, str(tmp_path / "wh"))
+    wh.create_tables()
+    start = dt.datetime(2022, 2, 1)
+    # Made-up log: a was loaded by a load that first stopped; b and another file share a stopped load.
+    log = [("L1", "in/a.csv", "started"), ("L1", "in/a.csv", "loaded"), ("L2", "in/b.csv", "started"), ("L2", "in/c.csv", "started")]
+    rows = [(load, name, status, start, None, None) for load, name, status in log]
+    wh.append_log(spark.createDataFrame(rows, wh.ingest_log.schema))
+    out = ingest_landed_files(spark, root, wh.root, str(tmp_path / "state"))
+    assert sorted(map(tuple, out.collect())) == [("in/a.csv", "skipped", 0), ("in/b.csv", "loaded", 6), ("in/c.csv", "rejected", 0)]
+    assert wh.fact.count() == 6
+
+
+def test_nothing_landed_yet(spark, tmp_path):
+    root = tmp_path / "landing"
+    root.mkdir()
+    assert ingest_landed_files(spark, str(root), str(tmp_path / "wh"), str(tmp_path / "state")).count() == 0
+    assert stream_monthly_revenue(spark, str(root), str(tmp_path / "m")).count() == 0
+    assert stream_daily_revenue_late_cutoff(spark, str(root), str(tmp_path / "d")).count() == 0
