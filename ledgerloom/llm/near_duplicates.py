@@ -192,7 +192,9 @@ def near_duplicates(
     are linked with nothing.  doc_id must be unique.
     """
     sketches = stage(documents.select("doc_id", sketch(F.col("text"), words).alias("s")).select("doc_id", "s.*"), "sketches")
-    sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"))
+    sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
+    # Written first: a join straight after the grouping could not split the copies of one text over several tasks.
+    sets = stage(sets.where("n > 1").drop("n"), "repeated")
     members = stage(
         sketches.join(sets, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("id")),
         "copies",
