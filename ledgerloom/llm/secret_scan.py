@@ -11,6 +11,10 @@ Ordinary text rarely passes, and the longer a run the more rarely.  That
 chance is the p-value of a find, and the finds of a document are accepted
 together under a false discovery rate, so a text with many long runs needs
 stronger evidence for each.
+
+Words and numbers run together, such as names with a year, look even enough
+for the small alphabets of one letter case.  There a run must also be much
+less likely as words and numbers than as uniform draws.
 """
 
 from __future__ import annotations
@@ -47,6 +51,16 @@ ENCODINGS = (
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
     "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
 )
+#: Encodings in one letter case that words and numbers may pass for.
+ONE_CASE = (
+    "abcdefghijklmnopqrstuvwxyz234567",
+    "0123456789abcdefghijklmnopqrstuvwxyz",
+    "0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+)
+#: How often each letter from a to z stands in 1000 letters of English, German, French and Spanish.
+LETTERS = (87, 14, 34, 47, 144, 14, 17, 30, 68, 4, 6, 45, 28, 76, 61, 19, 6, 66, 74, 68, 40, 12, 11, 4, 8, 5)
+#: Chance that a symbol of words and numbers is of another class (small, capital, digit, separator), for each class.
+CHANGE = 0.05
 #: A run fails the battery if its smallest p-value, times the tests, is below this.
 RANDOM_ENOUGH = 0.01
 #: Bits that a symbol of names, words and numbers carries at most.
@@ -87,17 +101,46 @@ def battery(values: np.ndarray, size: int) -> float:
     return min(1.0, 3 * min(uneven, runs_p, serial_p))
 
 
+def symbol_class(symbol: str) -> tuple[int, float]:
+    """The class of a symbol, and its chance among the class in words and numbers."""
+    if symbol.isdigit():
+        return 0, 1 / 10
+    if symbol.isalpha():
+        return 1 + symbol.isupper(), LETTERS[ord(symbol.lower()) - ord("a")] / sum(LETTERS)
+    return 3, 1 / 4
+
+
+CLASSES = {symbol: symbol_class(symbol) for symbol in "".join(ENCODINGS)}
+
+
+def chance_as_words(run: str, size: int) -> float:
+    """How likely the run is as words and numbers, relative to uniform draws from ``size`` symbols.
+
+    Words and numbers have a ratio of r or less with a chance of r at most.
+    """
+    bits, last = 0.0, None
+    for symbol in run:
+        kind, share = CLASSES[symbol]
+        bits += log2(share * size * (1 / 4 if last is None else CHANGE if kind != last else 1 - 3 * CHANGE))
+        last = kind
+    return 2.0 ** min(0.0, bits)
+
+
+def looks_drawn(run: str, alphabet: str) -> bool:
+    """Whether the run is of the alphabet and passes the battery."""
+    if set(run) - set(alphabet):
+        return False
+    return battery(np.array([alphabet.index(symbol) for symbol in run]), len(alphabet)) >= RANDOM_ENOUGH
+
+
 def chance_if_ordinary(run: str) -> float:
-    """Bound on the chance that ordinary text of this length passes the battery; 1 if it fails."""
+    """Bound on the chance that ordinary text looks as random as this run; 1 if it fails the battery."""
     if not (re.search("[0-9]", run) and re.search("[A-Za-z]", run)):
         return 1.0
     alphabet = next((symbols for symbols in ENCODINGS if not set(run) - set(symbols)), None)
-    if alphabet is None:
-        return 1.0
-    values = np.array([alphabet.index(symbol) for symbol in run])
-    if battery(values, len(alphabet)) < RANDOM_ENOUGH:
-        return 1.0
-    return 2.0 ** (-len(run) * max(0.0, log2(len(alphabet)) - ORDINARY_BITS))
+    if alphabet and looks_drawn(run, alphabet):
+        return 2.0 ** (-len(run) * max(0.0, log2(len(alphabet)) - ORDINARY_BITS))
+    return min((chance_as_words(run, len(symbols)) for symbols in ONE_CASE if looks_drawn(run, symbols)), default=1.0)
 
 
 def random_runs(text: str) -> list[Span]:

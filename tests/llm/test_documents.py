@@ -7,6 +7,7 @@ import base64
 import hashlib
 import os
 import random
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -141,6 +142,20 @@ def test_secrets(spark):
     assert all(row.masked == row.text for row in rows[1:])
 
 
+@pytest.mark.parametrize("length", [32, 64, 128])
+@pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
+def test_keys_of_one_letter_case_are_found(letters, length):
+    random.seed(10)
+    keys = ["".join(random.choices(letters + string.digits, k=length)) for _ in range(200)]  # made up
+    found = [secret_scan.find_secrets(f"see {key} there") == [(4, 4 + length, "random")] for key in keys]
+    assert sum(found) >= 190
+
+
+def test_names_with_numbers_are_no_keys():
+    names = ["summerholidayphotos2019", "order2status2report2021", "windows10professionaledition", "customeraccount365backup"]
+    assert [secret_scan.find_secrets(name) for name in names] == [[]] * 4
+
+
 def test_mix_meets_targets(spark):
     random.seed(6)
     texts = [" ".join(["w"] * random.randrange(0, 40)) for _ in range(900)] + [None]
