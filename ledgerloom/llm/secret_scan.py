@@ -15,12 +15,17 @@ stronger evidence for each.
 Words and numbers run together, such as names with a year, look even enough
 for the small alphabets of one letter case.  There a run must also be much
 less likely as words and numbers than as uniform draws.
+
+A path or a URL joins keys with words.  Where a run does not look random as a
+whole, its parts between words and between separators are tested as well.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
+from itertools import takewhile
 from math import erfc, log2, sqrt
 from typing import NamedTuple
 
@@ -40,8 +45,13 @@ ASSIGN_CHARS = 12
 # Shorter matches fail, and no longer one can begin inside them.
 ACCESS = re.compile("AKIA[A-Z0-9]{14,}")
 HEX = re.compile("[0-9a-f]{16,}")
-CANDIDATE = re.compile("[A-Za-z0-9+/_-]{20,}")
+SHORTEST = 20
+CANDIDATE = re.compile(f"[A-Za-z0-9+/_-]{{{SHORTEST},}}")
 
+#: Whole words and numbers of a path, with the separators beside them.
+WORDS = re.compile("[+/_-]?(?<![A-Za-z0-9])(?:[A-Za-z][a-z]{2,}|[A-Z]{3,}|[0-9]{3,})(?![A-Za-z0-9])[+/_-]?")
+#: Separators of either encoding, and of both.
+SEPARATORS = (re.compile("[+/]+"), re.compile("[_-]+"), re.compile("[+/_-]+"))
 #: Encodings, narrowest first.
 ENCODINGS = (
     "0123456789abcdef",
@@ -143,15 +153,85 @@ def chance_if_ordinary(run: str) -> float:
     return min((chance_as_words(run, len(symbols)) for symbols in ONE_CASE if looks_drawn(run, symbols)), default=1.0)
 
 
-def random_runs(text: str) -> list[Span]:
-    """Runs that look random, under the false discovery rate (Benjamini-Hochberg)."""
-    runs = [(chance_if_ordinary(match[0]), match) for match in CANDIDATE.finditer(text)]
-    runs.sort(key=lambda run: run[0])
+def parts(text: str, start: int, end: int, cut: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Places between cuts that are long enough for a key."""
+    for match in cut.finditer(text, start, end):
+        if match.start() - start >= SHORTEST:
+            yield start, match.start()
+        start = match.end()
+    if end - start >= SHORTEST:
+        yield start, end
+
+
+def chance_of_part(part: str) -> float:
+    """As ``chance_if_ordinary``, for parts, which may be names joined by separators."""
+    chance = chance_if_ordinary(part)
+    if chance == 1:
+        return 1.0
+    return max(chance, chance_as_words(part, min(len(symbols) for symbols in (*ENCODINGS, *ONE_CASE) if not set(part) - set(symbols))))
+
+
+def random_parts(run: str) -> list[tuple[float, int, int]]:
+    """Parts of a run that look random, without overlaps, each with its chance if ordinary.
+
+    What stands between words may be a key with separators of its own.  If it
+    does not look random, it is cut at separators, and of parts that overlap
+    the least ordinary one is taken.  Chances are multiplied by the number of
+    parts tested.
+    """
+    tests, found = 0, []
+    for start, end in parts(run, 0, len(run), WORDS):
+        places = {(start, end)}
+        tested = [(chance_of_part(run[start:end]), start, end)]
+        if tested[0][0] == 1:
+            places |= {place for cut in SEPARATORS for place in parts(run, start, end, cut)}
+            tested = sorted((chance_of_part(run[low:high]), low, high) for low, high in places)
+        tests += len(places)
+        covered = bytearray(end - start)
+        for chance, low, high in tested:
+            if chance < 1 and not any(covered[low - start : high - start]):
+                covered[low - start : high - start] = b"x" * (high - low)
+                found.append((chance, low, high))
+    return [(min(1.0, chance * tests), start, end) for chance, start, end in found]
+
+
+def between(start: int, end: int, known: deque[Span]) -> list[tuple[int, int]]:
+    """The stretches of a run that known finds leave, if long enough for a key.
+
+    Takes finds in order and drops those before the run.
+    """
+    while known and known[0].end <= start:
+        known.popleft()
+    left = []
+    for span in takewhile(lambda span: span.start < end, known):
+        left.append((start, span.start))
+        start = max(start, span.end)
+    return [(low, high) for low, high in [*left, (start, end)] if high - low >= SHORTEST]
+
+
+def random_runs(text: str, known: list[Span]) -> list[Span]:
+    """Runs and parts of runs that look random, under the false discovery rate (Benjamini-Hochberg).
+
+    None overlaps the known finds; what these leave of a run is tested by itself.
+    Runs with known finds count as accepted.
+    """
+    ahead = deque(sorted(known))
+    runs: list[tuple[float, int, int]] = []
+    covered = 0
+    for match in CANDIDATE.finditer(text):
+        stretches = between(*match.span(), ahead)
+        if stretches != [match.span()]:
+            covered += 1
+        for start, end in stretches:
+            chance = chance_if_ordinary(text[start:end])
+            found = random_parts(text[start:end]) if chance == 1 else []
+            runs += [(part, start + low, start + high) for part, low, high in found] or [(chance, start, end)]
+    runs.sort()
     accepted = 0
-    for place, (chance, _) in enumerate(runs, 1):
-        if chance <= FALSE_DISCOVERY_RATE * place / len(runs):
+    for place, (chance, _, _) in enumerate(runs, 1):
+        if chance <= FALSE_DISCOVERY_RATE * (covered + place) / (covered + len(runs)):
             accepted = place
-    return [Span(match.start(), match.end(), "random") for _, match in runs[:accepted]]
+    return [Span(start, end, "random") for _, start, end in runs[:accepted]]
 
 
 def find_secrets(text: str | None) -> list[Span]:
@@ -168,7 +248,7 @@ def find_secrets(text: str | None) -> list[Span]:
     lowered = text.lower()
     if any(name in lowered for name in ASSIGN_NAMES):
         spans += [Span(*match.span(), "assign") for match in ASSIGN.finditer(text) if len(match[2]) >= ASSIGN_CHARS]
-    spans += [run for run in random_runs(text) if all(run.end <= span.start or span.end <= run.start for span in spans)]
+    spans += random_runs(text, spans)
     return sorted(spans, key=lambda span: (span.start, KINDS.index(span.kind)))
 
 

@@ -151,6 +151,25 @@ def test_keys_of_one_letter_case_are_found(letters, length):
     assert sum(found) >= 190
 
 
+@pytest.mark.parametrize("own", ["", "-_", "+/"])
+@pytest.mark.parametrize("before, after", [("files/my-app/", ""), ("img/{hex}/my_app/", "/download-file"), ("img/{hex}/", "")])
+def test_keys_in_paths_are_found(before, after, own):
+    random.seed(11)
+    before = before.format(hex="0f" * 8)
+    found = 0
+    for _ in range(200):
+        key = "".join(random.choices(string.ascii_letters + string.digits + own, k=43))  # made up
+        spans = secret_scan.find_secrets(f"{before}{key}{after}")
+        hidden = {place for span in spans for place in range(span.start, span.end)}
+        found += len(hidden & set(range(len(before), len(before) + 43))) >= 39 and len(hidden - set(range(len(before), len(before) + 43))) <= 20
+    assert found >= 180
+
+
+def test_paths_of_words_are_no_keys():
+    paths = ["blog/2021/05/12/how-to-build-a-b2b-app", "en/summer_photos-2019/holiday/mp3-player_v2/manual", "a-b/c_d/e-f/g_h/1-2/i_j/k-l"]
+    assert [secret_scan.find_secrets(path) for path in paths] == [[]] * 3
+
+
 def test_names_with_numbers_are_no_keys():
     names = ["summerholidayphotos2019", "order2status2report2021", "windows10professionaledition", "customeraccount365backup"]
     assert [secret_scan.find_secrets(name) for name in names] == [[]] * 4
