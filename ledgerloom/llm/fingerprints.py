@@ -9,6 +9,10 @@ A fingerprint holds the text's length, its whole hash and the smallest hashes
 of its spans of fixed length.  Those smallest hashes are a random sample of
 the text's spans, the same for every text that has them, and so tell how much
 two texts share without the texts.
+
+Short texts have few spans, and an edit may touch all of them.  Their
+fingerprints hold samples of shorter spans too, and two short texts are
+compared by the spans that suit the shorter one.
 """
 
 from __future__ import annotations
@@ -26,6 +30,10 @@ BASES = (1_103_515_245, 214_748_357)
 #: Code points per sampled span, and spans per fingerprint.
 SPAN = 16
 SAMPLE = 32
+#: Texts of fewer code points also have samples of shorter spans.
+SHORT = 64
+#: Lengths of those spans, each with the least length of the texts that it suits.
+SHORT_SPANS = ((4, 16), (2, 4), (1, 0))
 
 
 def modulo(values: np.ndarray) -> np.ndarray:
@@ -109,17 +117,24 @@ def smallest(hashes: np.ndarray, count: int) -> np.ndarray:
 
 
 def describe(hashes: PrefixHashes) -> str:
-    """The fingerprint: length, whole hash and sampled spans, in hex."""
+    """The fingerprint: length, whole hash and sampled spans of each length, in hex."""
     whole = hashes.span(0, hashes.length)
-    sample = smallest(scattered(hashes.spans(min(SPAN, hashes.length))), SAMPLE) if hashes.length else []
-    return f"{hashes.length:x}.{whole[0]:08x}{whole[1]:08x}." + "".join(f"{int(value):016x}" for value in sample)
+    lengths = [SPAN, *(length for length, _ in SHORT_SPANS)] if hashes.length < SHORT else [SPAN]
+    samples = [smallest(scattered(hashes.spans(min(length, hashes.length))), SAMPLE) if hashes.length else [] for length in lengths]
+    sampled = ".".join("".join(f"{int(value):016x}" for value in sample) for sample in samples)
+    return f"{hashes.length:x}.{whole[0]:08x}{whole[1]:08x}.{sampled}"
 
 
 def likeness(one: str, other: str) -> float:
     """Share of the spans of two fingerprinted texts that both have; 1 if they are equal."""
     if one == other:
         return 1.0
-    samples = [{part[at : at + 16] for at in range(0, len(part), 16)} for part in (one.split(".")[2], other.split(".")[2])]
+    prints = [one.split("."), other.split(".")]
+    shorter, longer = sorted(int(parts[0], 16) for parts in prints)
+    place = 2
+    if longer < SHORT:
+        place += next(order for order, (_, least) in enumerate(SHORT_SPANS, 1) if shorter >= least)
+    samples = [{parts[place][at : at + 16] for at in range(0, len(parts[place]), 16)} for parts in prints]
     lowest = sorted(samples[0] | samples[1])[:SAMPLE]
     return sum(value in samples[0] and value in samples[1] for value in lowest) / len(lowest)
 

@@ -142,6 +142,16 @@ def test_secrets(spark):
     assert all(row.masked == row.text for row in rows[1:])
 
 
+@pytest.mark.parametrize("length", range(2, 80))
+def test_short_texts_are_like_their_half_edited_versions(length):
+    random.seed(length)
+    text, other = "".join(random.sample(string.printable, k=length)), "é" * length
+    edited = text[: length - length // 2] + other[: length // 2]
+    prints = [fingerprints.describe(fingerprints.PrefixHashes(version)) for version in (text, edited, other)]
+    assert 0 < fingerprints.likeness(prints[0], prints[1]) < 1
+    assert fingerprints.likeness(prints[0], prints[2]) == 0
+
+
 @pytest.mark.parametrize("length", [32, 64, 128])
 @pytest.mark.parametrize("letters", [string.ascii_lowercase, string.ascii_uppercase])
 def test_keys_of_one_letter_case_are_found(letters, length):
