@@ -34,13 +34,20 @@ def known_language(spark: SparkSession, documents: DataFrame, tables_dir: str) -
 
 
 def one_of_each_group(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near-duplicates.
+    """Keeps one document of every group of near-duplicates, the one with the smallest doc_id.
 
-    Rows that repeat a doc_id are one document, which stays or goes as a
-    whole.  A document without doc_id stays.
+    Rows are told apart by a number of their own, so copies go even if they
+    share a doc_id or have none.
     """
-    gone = near_duplicates(documents).where("not kept").select("doc_id")
-    return documents.join(gone, "doc_id", "left_anti").select(documents.columns)
+    # Written, so that a row keeps its number when the table is read again.
+    rows = stage(documents.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("document")), "rows")
+    found = near_duplicates(rows.select(F.col("row").alias("doc_id"), "document.text"))
+    members = found.select(F.col("doc_id").alias("row"), "component_id").join(rows.select("row", "document.doc_id"), "row")
+    first = F.min_by("row", F.struct(F.col("doc_id").isNull(), "doc_id", "row")).alias("first")
+    # Written first: a join straight after the grouping could not split a large group over several tasks.
+    groups = stage(members.groupBy("component_id").agg(first, F.count("*").alias("n")).where("n > 1").drop("n"), "groups")
+    gone = members.join(groups, "component_id").where("row != first").select("row")
+    return rows.join(gone, "row", "left_anti").select("document.*")
 
 
 def without_secrets(spark: SparkSession, documents: DataFrame, tables_dir: str) -> DataFrame:

@@ -35,7 +35,7 @@ def test_stages_on_odd_documents(spark):
     assert ids(known) == sorted([*range(65), 68, None, 70, 71, 71], key=str)
 
     single = stage["near_duplicates"](spark, known, "")
-    assert single.columns == docs.columns and ids(single) == sorted([*range(61), 68, None, 70, 71, 71], key=str)
+    assert single.columns == docs.columns and ids(single) == sorted([*range(61), 68, None, 70, 71], key=str)
 
     clean = stage["secrets"](spark, docs, "")
     texts = {row.doc_id: row.text for row in clean.collect()}
@@ -48,6 +48,14 @@ def test_stages_on_odd_documents(spark):
     assert mixed.where(word_count(mixed.text) == 0).where("text is null or text = ''").count() == 0
 
 
+def test_copies_go_whatever_their_ids(spark):
+    rows = [(5, "one text", "en", "a"), (5, "one text", "en", "a"), (3, "one text", "en", "b"), (None, "one text", "en", "a")]
+    rows += [(None, "two texts", "en", "a"), (None, "two texts", "en", "a"), (5, "another", "en", "a"), (None, None, "en", "a")]
+    single = dict(corpus_pipeline.STAGES)["near_duplicates"](spark, corpus(spark, rows), "")
+    kept = sorted(((row.doc_id, row.text) for row in single.collect()), key=str)
+    assert kept == [(3, "one text"), (5, "another"), (None, "two texts"), (None, None)]
+
+
 def test_whole_pipeline(spark, scratch):
     corpus(spark, odd_rows()).write.parquet(f"{scratch}/documents.parquet")
     rows = corpus_pipeline.run(spark, scratch).collect()
