@@ -12,7 +12,6 @@ applied by looking up byte pairs in tables made once per worker.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -29,7 +28,6 @@ FILTERS = 16
 WINDOW = 256
 #: Windows that are convolved at once, which keeps the responses in the processor's cache.
 WINDOWS_AT_ONCE = 64
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -127,7 +125,7 @@ class Reader:
 
     def languages(self, texts: list[str | None]) -> list[tuple[str, float]]:
         """Language and probability of each text, by the mean over its windows."""
-        read = [place for place, text in enumerate(texts) if text and LETTER.search(text)]
+        read = [place for place, text in enumerate(texts) if text and any(map(str.isalpha, text))]
         found = [(UNDETERMINED, 0.0)] * len(texts)
         for place in read:
             mean = self.chances(windows(texts[place])).mean(axis=0)

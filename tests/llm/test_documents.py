@@ -225,3 +225,9 @@ def test_empty_tables(spark, tokenizer):
     assert mixing.mix_sources(none).count() == 0
     network = language_id.learn_languages(none)
     assert none.select(language_id.identify(F.col("text"), network), bpe.encode_and_decode(F.col("text"), tokenizer)).count() == 0
+
+
+def test_texts_of_number_signs_have_no_language():
+    texts = ["½ ²", "① Ⅷ", "12 !", "", None, "plain words"]
+    found = language_id.Reader(language_id.train(["some plain words"], ["en"])).languages(texts)
+    assert [language for language, _ in found] == ["und"] * 5 + ["en"]
