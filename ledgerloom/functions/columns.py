@@ -99,7 +99,7 @@ def with_parsed_fields(lines):
         {
             "_qty_dec": F.col("_qty_txt").try_cast(WIDE_TYPE),
             "_price": F.col("_price_txt").try_cast(PRICE_TYPE),
-            "_cust": F.col("_cust_txt").try_cast(DecimalType(20, 4)).try_cast("int"),
+            "_cust": F.col("_cust_txt").try_cast(WIDE_TYPE).try_cast("int"),
         }
     )
     parts = F.col("_date_parts")

@@ -96,7 +96,8 @@ def clean_lines(lines: DataFrame, keep: tuple[str, ...] = ("landed_at",)) -> Dat
         F.col("_qty_int").alias("Quantity"),
         F.col("_ts").alias("InvoiceDate"),
         F.col("_price").alias("UnitPrice"),
-        F.coalesce(F.col("_cust"), F.lit(DEFAULT_CUSTOMER_ID)).alias("CustomerID"),
+        # A number that cannot be read is NULL: its buyer is unknown, not anonymous.
+        F.when(is_missing("CustomerID"), F.lit(DEFAULT_CUSTOMER_ID)).otherwise(F.col("_cust")).alias("CustomerID"),
         null_if_missing("Country").alias("Country"),
         (F.col("_qty") * F.col("_price")).cast(AMOUNT_TYPE).alias("SalesAmount"),
     )

@@ -18,7 +18,10 @@ from ledgerloom.schemas import DEFAULT_CUSTOMER_ID, SOURCE_FIELDS
 
 
 def landed_files_inventory(lines: DataFrame) -> DataFrame:
-    """One row per landed file: size, invoice-date range, date style, verdict."""
+    """One row per landed file: size, invoice-date range, date style, verdict.
+
+    The style is NULL where no invoice date can be read.
+    """
     ts = F.col("_ts")
     parsed = ts.isNotNull()
     us = parsed & (F.col("_date_style") == "us")
@@ -35,7 +38,8 @@ def landed_files_inventory(lines: DataFrame) -> DataFrame:
         F.count_distinct(null_if_missing("InvoiceNo")).alias("invoices"),
     )
     style = (
-        F.when(F.col("_us") == F.col("_parsed"), "us")
+        F.when(F.col("_parsed") == 0, F.lit(None))
+        .when(F.col("_us") == F.col("_parsed"), "us")
         .when(F.col("_iso") == F.col("_parsed"), "iso")
         .otherwise("mixed")
     )

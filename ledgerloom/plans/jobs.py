@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import approx, files, quality, reports, segments
+from ledgerloom.operators import approx, baskets, files, quality, reports, returns, segments
 from ledgerloom.operators.cleaning import (
     add_sales_amount,
     clean_lines,
@@ -405,3 +405,18 @@ def price_change_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def returns_without_sale_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     columns = ["InvoiceNo", "DateKey", "ProductKey", "CustomerKey", "Quantity", "UnitPrice", "SalesAmount", "load_id"]
     return reports.returns_without_sale(StoredStar(spark, tables_dir)).select(*columns)
+
+
+def products_bought_together_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product pairs of the stored invoices, for cross-selling."""
+    return baskets.products_bought_together(StoredStar(spark, tables_dir).fact)
+
+
+def returns_matched_to_purchases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored returns, charged to the days on which the units were bought."""
+    return returns.returns_matched_to_purchases(StoredStar(spark, tables_dir).fact)
+
+
+def price_paid_before_return_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored returned lines with the price last paid, to find refunds that are too high."""
+    return returns.price_paid_before_return(StoredStar(spark, tables_dir).fact)
