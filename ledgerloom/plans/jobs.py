@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import approx, baskets, files, quality, reports, returns, segments
+from ledgerloom.operators import approx, baskets, demand, files, quality, reports, returns, segments, sequences
 from ledgerloom.operators.cleaning import (
     add_sales_amount,
     clean_lines,
@@ -420,3 +420,13 @@ def returns_matched_to_purchases_job(spark: SparkSession, tables_dir: str) -> Da
 def price_paid_before_return_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stored returned lines with the price last paid, to find refunds that are too high."""
     return returns.price_paid_before_return(StoredStar(spark, tables_dir).fact)
+
+
+def forecast_product_demand_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units that each stored product should sell in the next three months."""
+    return demand.forecast_product_demand(StoredStar(spark, tables_dir))
+
+
+def purchase_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders in which the stored customers discovered products."""
+    return sequences.purchase_sequences(StoredStar(spark, tables_dir))
