@@ -28,7 +28,6 @@ from ledgerloom.sources.tables import read_table
 BETWEEN_TERMS = r"[\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Entries of a task's stripes beyond which they are handed on.
 STRIPE_ENTRIES = 1 << 20
-SHARE_UNIT = 1_000_000_000
 #: Numbers of a matrix of terms by sources that a task holds at a time.
 CELLS_AT_ONCE = 1 << 20
 
@@ -71,9 +70,15 @@ def stripes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def share(count: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share of a total, in billionths and at least 1; exact for any count."""
-    wide = lambda number: number.cast("decimal(20,0)")
-    return 1 + F.call_function("div", wide(F.lit(SHARE_UNIT)) * wide(count + 1), wide(total + terms))
+    """A term's smoothed share of a total, in billionths and at least 1.
+
+    By long division in three steps, which stays exact in 64 bits for totals below 9 * 10**15.
+    """
+    whole_part = lambda number: F.call_function("div", number, total + terms)
+    whole, rest = whole_part(count + 1), (count + 1) % (total + terms)
+    for _ in range(3):
+        whole, rest = whole * 1000 + whole_part(rest * 1000), rest * 1000 % (total + terms)
+    return whole + 1
 
 
 def kept_terms(documents: DataFrame, sources: DataFrame, least_documents: int) -> DataFrame:
@@ -92,7 +97,7 @@ def kept_terms(documents: DataFrame, sources: DataFrame, least_documents: int) -
 
 
 def exact_shares(counts: np.ndarray, totals: np.ndarray, terms: int) -> np.ndarray:
-    """The same numbers as ``share`` gives, by long division in steps that fit 64 bits."""
+    """The same numbers as ``share`` gives."""
     whole, rest = np.divmod(counts + 1, totals + terms)
     for _ in range(3):
         digits, rest = np.divmod(rest * 1000, totals + terms)
