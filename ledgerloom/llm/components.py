@@ -9,8 +9,11 @@ from ledgerloom.session import stage
 
 
 def lowest_neighbours(edges: DataFrame) -> DataFrame:
-    """Per node, the lowest of itself and its neighbours in rows (node, other)."""
-    return edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest"))
+    """Per node, the lowest of itself and its neighbours in rows (node, other).
+
+    Written, so that a join with the edges can split a node with many of them over several tasks.
+    """
+    return stage(edges.groupBy("node").agg(F.least(F.min("other"), F.col("node")).alias("lowest")), "lowest")
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -193,7 +193,8 @@ def near_duplicates(
     """
     sketches = stage(documents.select("doc_id", sketch(F.col("text"), words).alias("s")).select("doc_id", "s.*"), "sketches")
     sets = sketches.where("n_shingles > 0").groupBy("set_hash").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    # Written first: a join straight after the grouping could not split the copies of one text over several tasks.
+    # Here and below groups are written before they are joined: a join straight after
+    # the grouping could not split one text's copies or a large bucket over several tasks.
     sets = stage(sets.where("n > 1").drop("n"), "repeated")
     members = stage(
         sketches.join(sets, "set_hash", "left").select("doc_id", "n_shingles", F.coalesce("first_id", "doc_id").alias("id")),
@@ -203,7 +204,7 @@ def near_duplicates(
     listed = sketches.withColumnRenamed("doc_id", "id").join(firsts, "id", "left_semi")
     listed = listed.select("id", F.explode("buckets").alias("bucket"))
     shared = listed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    bucketed = stage(listed.join(shared, "bucket"), "buckets")
+    bucketed = stage(listed.join(stage(shared, "shared"), "bucket"), "buckets")
     suspects = bucketed.select("id").distinct()
     described = sketches.select(F.col("doc_id").alias("id"), "n_shingles", "signature").join(suspects, "id")
     texts = stage(
@@ -226,11 +227,11 @@ def near_duplicates(
             return bucketed.withColumn("component", F.col("id"))
         now = bucketed.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
         split = now.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        return now.join(split.where("low < high").select("bucket"), "bucket")
+        return now.join(stage(split.where("low < high").select("bucket"), "split"), "bucket")
 
     def with_centres(open_buckets: DataFrame, order: Column) -> DataFrame:
         centres = open_buckets.groupBy("bucket").agg(F.min_by(F.struct("id", "component"), order).alias("centre"))
-        met = open_buckets.join(centres, "bucket").where("component != centre.component")
+        met = open_buckets.join(stage(centres, "centres"), "bucket").where("component != centre.component")
         return met.select(F.col("id").alias("a"), F.col("centre.id").alias("b"))
 
     links = stage(links_among(with_centres(apart(None), F.col("id"))), "near")
@@ -283,6 +284,7 @@ def links_across(open_buckets: DataFrame, texts: DataFrame, words: int, similari
         F.ceil(F.sum("n") / BLOCK).cast("int").alias("blocks"),
         F.ceil((F.sum("n") - F.max("n")) / BLOCK).cast("int").alias("stray_blocks"),
     )
+    sizes = stage(sizes, "bucket-sizes")
     block_of = lambda blocks: F.pmod(F.xxhash64("id"), F.col(blocks)).cast("int")
     meeting = lambda stray_block, block, stray: F.struct(
         F.xxhash64("bucket", stray_block, block).alias("comparison"), F.lit(stray).alias("stray")
