@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerloom.functions import WEEKDAYS
+from ledgerloom.session import stage
 
 
 def priced_sales(fact: DataFrame) -> DataFrame:
@@ -464,7 +465,8 @@ def returns_without_sale(star) -> DataFrame:
     so purchases are reduced to that before the join.
     """
     buyer = ["CustomerKey", "ProductKey"]
-    first_bought = sold_lines(star.fact).groupBy(*buyer).agg(F.min("DateKey").alias("_first"))
+    # Written first: a join straight after the grouping could not split a busy buyer and product over several tasks.
+    first_bought = stage(sold_lines(star.fact).groupBy(*buyer).agg(F.min("DateKey").alias("_first")), "first-bought")
     cancelled = star.fact.filter(F.col("InvoiceNo").startswith("C") & (F.col("Quantity") < 0))
     unexplained = F.col("_first").isNull() | (F.col("_first") >= F.col("DateKey"))
     return cancelled.join(first_bought, buyer, "left").filter(unexplained).select(*star.fact.columns)
