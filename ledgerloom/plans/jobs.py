@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerloom.operators import approx, baskets, demand, files, quality, reports, returns, segments, sequences
+from ledgerloom.operators import approx, baskets, customer_value, demand, files, quality, reports, returns, segments, sequences
 from ledgerloom.operators.cleaning import (
     add_sales_amount,
     clean_lines,
@@ -430,3 +430,8 @@ def forecast_product_demand_job(spark: SparkSession, tables_dir: str) -> DataFra
 def purchase_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Orders in which the stored customers discovered products."""
     return sequences.purchase_sequences(StoredStar(spark, tables_dir))
+
+
+def customer_lifetime_value_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spending expected of each stored customer in the coming year."""
+    return customer_value.customer_lifetime_value(StoredStar(spark, tables_dir))

@@ -19,6 +19,7 @@ CASES = {
     "price_paid_before_return": (jobs.price_paid_before_return_job, returns.PRICE_PAID_BEFORE_RETURN_SQL),
     "remove_reloaded_facts": (repairs.remove_reloaded_facts_job, repairs.REMOVE_RELOADED_FACTS_SQL),
     "merge_products_by_code": (repairs.merge_products_by_code_job, repairs.MERGE_PRODUCTS_BY_CODE_SQL),
+    "erase_inactive_customers": (repairs.erase_inactive_customers_job, repairs.ERASE_INACTIVE_CUSTOMERS_SQL),
 }
 
 
@@ -131,3 +132,29 @@ def test_products_of_one_code_become_one(spark, scratch):
     assert found == {("x", 3, "new", 3, 3, 6, 6), ("X", 4, "unknown product", 1, 0, 0, 0), ("y", 5, "unknown product", 1, 1, 2, 8)}
     assert Counter(row.ProductKey for row in target.fact.collect()) == {3: 3, 5: 1, 77: 1}
     assert target.dim_product.count() == 3
+
+
+def test_inactive_customers_become_anonymous(spark, scratch):
+    customers = [
+        (1, -1, "France"),
+        (2, -1, "France"),
+        (3, 10, "France"),  # active through key 4
+        (4, 10, "Spain"),
+        (5, 20, "France"),
+        (6, 20, None),
+        (7, 30, None),
+        (8, 40, "Spain"),  # no facts at all
+    ]
+    days = {1: 20200101, 3: 20200101, 4: 20240102, 5: 20220102, 6: 20220101, 7: 20210101, 99: 20200101}
+    rows = [("A", day, 5, key, 1, Decimal(key), Decimal(key), "x") for key, day in days.items()]
+    star = SimpleNamespace(
+        dim_customer=spark.createDataFrame(customers, "CustomerKey long, CustomerID int, Country string"),
+        fact=spark.createDataFrame(rows, FACT_SCHEMA),
+    )
+    target = Warehouse(spark, f"{scratch}/erased")
+    found = {tuple(row) for row in repairs.erase_inactive_customers(star, target).collect()}
+    wanted = {(1, -1, "France", 2, 6), (2, -1, "France", 0, 0), (3, 10, "France", 1, 3), (4, 10, "Spain", 1, 4)}
+    assert found == wanted | {(6, -1, None, 2, 13), (8, -1, "Spain", 0, 0)}
+    assert Counter(row.CustomerKey for row in target.fact.collect()) == {1: 2, 3: 1, 4: 1, 6: 2, 99: 1}
+    again = repairs.erase_inactive_customers(target, Warehouse(spark, f"{scratch}/again"))
+    assert {tuple(row) for row in again.collect()} == found

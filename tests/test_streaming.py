@@ -6,6 +6,7 @@ import datetime as dt
 import os
 
 from ledgerloom.sources.warehouse import FACT, Warehouse
+from ledgerloom.streaming import alerts
 from ledgerloom.streaming.ingest import ingest_landed_files
 from ledgerloom.streaming.landed import stream_daily_revenue_late_cutoff, stream_monthly_revenue
 from tests import golden
@@ -67,6 +68,30 @@ def test_stream_reports(spark, tmp_path):
     assert float(daily["2021-04-11"][2]) == 0.0
 
 
+def test_spending_alerts_same_for_any_trigger_size_and_restart(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "BATCHES_PER_SUMMARY", 2)
+    root = str(tmp_path / "landing")
+    line = lambda customer, price, quantity=1: f"1,A,LAMP,{quantity},1/4/2021 8:05,{price},{customer},France"
+    # Customer 7 buys in every file, 8 from the third on, and the others never raise an alert.
+    prices = [10, 20, 30, 100, 101, 261, 2000]
+    state, found = str(tmp_path / "state"), []
+    for n, price in enumerate(prices):
+        lines = [line(7, price), line("", 10**n), line(9, 10**n, -1)] + [line(8, 10**n)] * (n >= 2)
+        _land(root, f"in/{9 - n}.csv", lines, dt.datetime(2021, 5, 1 + n))
+        if n in (2, 3, 6):
+            found.append(sorted(tuple(row)[:4] for row in alerts.stream_spending_alerts(spark, root, state).collect()))
+    _land(root, "in/broken.csv", [line(7, 90_000), line(7, 1, "1O")], dt.datetime(2021, 6, 1))
+    whole = [(7, "in/3.csv", 2000, 6), (8, "in/4.csv", 10**5, 3), (8, "in/3.csv", 10**6, 4)]
+    # 100 x 3 is exactly five times the 60 spent before: no alert.
+    assert found == [[], [], sorted(whole)]
+    for per_trigger in (1, 3):
+        one_by_one = str(tmp_path / f"by{per_trigger}")
+        for _ in range(2):
+            rows = alerts.stream_spending_alerts(spark, root, one_by_one, per_trigger).collect()
+            assert sorted(tuple(row)[:4] for row in rows) == sorted(whole)
+    assert {row.earlier_spend for row in rows if row.customerid == 7} == {522}
+
+
 def test_ingest_skips_finished_files_and_replaces_stopped_ones(spark, tmp_path):
     root, wh = _landing(tmp_path), Warehouse(spark, str(tmp_path / "wh"))
     wh.create_tables()
