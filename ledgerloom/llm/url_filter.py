@@ -3,7 +3,8 @@
 Rules decide the URLs that they fit.  Those URLs then teach two Markov models
 over characters, one of allowed and one of blocked URLs, and the rest is
 judged by the difference of their log-likelihoods per character.  The limit
-of that difference is set where it spares nearly all URLs that rules allow.
+of that difference is set where it spares nearly all URLs that rules allow,
+judged by URLs that the models have not seen.
 
 URLs are folded to 32 symbols first, so a model of three-character contexts
 has at most 32,768 entries whatever the corpus holds: that bounds the one
@@ -27,6 +28,8 @@ SYMBOLS = [*LOWER, "0", ".", "/", "-", "_", "^"]
 SMOOTHING = 4.0
 #: Share of rule-allowed URLs whose score must stay below the limit.
 SPARED = 0.99
+#: One in so many URLs that rules decide sets the limit instead of teaching the models.
+HELD_OUT = 5
 
 
 class Rule(NamedTuple):
@@ -65,27 +68,28 @@ def fitting_rule(rules: tuple[Rule, ...]) -> tuple[Column, Column]:
     return name, verdict
 
 
-def folded(host: Column, path: Column) -> Column:
+def folded(url: Column) -> Column:
     """A URL in ``SYMBOLS``, with end marks that give every character a context.
 
-    The top-level domain is left out: rules tend to name it, and it would
-    otherwise settle the verdict for every host below it.
+    All of it counts but the host's top-level domain: rules tend to name it,
+    and it would otherwise settle the verdict for every host below it.
     """
-    plain = F.translate(F.concat(F.regexp_replace(host, r"\.[^.]*$", ""), path), UPPER, LOWER)
+    rest = F.regexp_replace(F.coalesce(url, F.lit("")), r"(?s)^(.*?://[^/?#]*)\.[^./?#]*", "$1")
+    plain = F.translate(rest, UPPER, LOWER)
     plain = F.regexp_replace(F.regexp_replace(plain, "[0-9]", "0"), "[^a-z0./-]", "_")
     return F.concat(F.lit("^^"), plain, F.lit("^"))
 
 
 def with_grams(pages: DataFrame) -> DataFrame:
     """A row per page and character, the character with the two before it."""
-    grams = F.regexp_extract_all(folded(F.col("host"), F.col("path")), F.lit("(?=(...))"), F.lit(1))
+    grams = F.regexp_extract_all(folded(F.col("url")), F.lit("(?=(...))"), F.lit(1))
     return pages.withColumn("gram", F.explode(grams))
 
 
 def gram_ratios(decided: DataFrame) -> DataFrame:
     """Log of how much likelier each character is in blocked than in allowed URLs.
 
-    Takes rows (host, path, verdict) and returns one row per possible
+    Takes rows (url, verdict) and returns one row per possible
     (gram, ratio), unseen ones included.
     """
     seen = with_grams(decided).groupBy("gram").agg(
@@ -120,20 +124,23 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = HOST_RULES) -> DataFr
     """
     host, path = host_and_path(F.col("url"))
     rule, ruled = fitting_rule(rules)
-    split = pages.select("page_id", host.alias("host"), path.alias("path"))
+    # Copies of a URL are all held out or none, so that the models have not seen what sets the limit.
+    held_out = F.pmod(F.xxhash64("url"), F.lit(HELD_OUT)) == 0
+    split = pages.select("page_id", "url", host.alias("host"), path.alias("path"), held_out.alias("held_out"))
     split = split.select("*", rule.alias("rule"), ruled.alias("verdict"))
-    decided = split.where("verdict is not null")
-    ratios = F.broadcast(stage(gram_ratios(decided), "url-model"))
+    taught = split.where("verdict is not null and not held_out")
+    ratios = F.broadcast(stage(gram_ratios(taught), "url-model"))
 
     row = F.monotonically_increasing_id().alias("row")
     scored = (
         with_grams(split.select(row, "*"))
         .join(ratios, "gram")
-        .groupBy("row", "page_id", "host", "path", "rule", "verdict")
+        .groupBy("row", "page_id", "host", "path", "held_out", "rule", "verdict")
         .agg(F.avg("ratio").alias("score"))
     )
-    both = F.when((F.count_if(F.col("verdict") == "allow") > 0) & (F.count_if(F.col("verdict") == "block") > 0), F.lit(0.0))
-    allowed = F.percentile_approx(F.when(F.col("verdict") == "allow", F.col("score")), SPARED, 10000)
+    examples = lambda verdict: F.count_if(~F.col("held_out") & (F.col("verdict") == verdict))
+    both = F.when((examples("allow") > 0) & (examples("block") > 0), F.lit(0.0))
+    allowed = F.percentile_approx(F.when(F.col("held_out") & (F.col("verdict") == "allow"), F.col("score")), SPARED, 10000)
     limit = scored.agg(F.greatest(allowed, both) + both).first()[0]
     suspect = F.col("score") > limit if limit is not None else F.lit(False)
     return scored.select(

@@ -64,6 +64,14 @@ def test_url_model_tells_kinds_apart(spark):
     assert found[1000] == "block" and found[1001] == "allow"
 
 
+def test_url_model_reads_query_strings(spark):
+    kinds = [("net", "ref=casino"), ("org", "page=library")]
+    pages = [(n, f"http://site{n % 9}.{kinds[n % 2][0]}/fr/?{kinds[n % 2][1]}{n}") for n in range(200)]
+    pages += [(1000, "http://site3.info/fr/?ref=casino7"), (1001, "http://site3.info/fr/?page=library7")]
+    found = {r.page_id: r.verdict for r in url_filter.judge_urls(spark.createDataFrame(pages, "page_id long, url string")).collect()}
+    assert found[1000] == "block" and found[1001] == "allow"
+
+
 @pytest.mark.parametrize("count", [3, 400])
 def test_top_matches_equal_brute_force(spark, count):
     random = np.random.default_rng(8)
