@@ -24,6 +24,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 RANGES = 1000
 #: Tables of a row per source are broadcast up to so many sources, about 10 MB, and joined by shuffle beyond.
 BROADCAST_SOURCES = 100_000
+#: Documents at most that fill what the sample leaves of a source's target.
+FILLERS = 8
 
 
 def word_count(text: Column) -> Column:
@@ -79,6 +81,25 @@ def range_that_passes(ranges: DataFrame, by: str) -> DataFrame:
     )
 
 
+def filling(near: Column, gap: Column) -> Column:
+    """Ids of the documents that together come nearest to ``gap`` words.
+
+    ``near`` holds (size, doc_id), largest first.  Either the largest that
+    still fits is added again and again, up to ``FILLERS`` of them, or the one
+    document nearest in size is taken, even if it is larger than the gap.
+    """
+    no_ids = F.slice(F.transform(near, lambda entry: entry.doc_id), 1, 0)
+
+    def add(found: Column, entry: Column) -> Column:
+        more = F.struct((found.left - entry["size"]).alias("left"), F.array_append(found.ids, entry.doc_id).alias("ids"))
+        return F.when((entry["size"] <= found.left) & (F.size(found.ids) < FILLERS), more).otherwise(found)
+
+    several = F.aggregate(near, F.struct(gap.alias("left"), no_ids.alias("ids")), add)
+    alone = lambda entry: F.struct(F.abs(entry["size"] - gap).alias("left"), F.array(entry.doc_id).alias("ids"))
+    one = F.array_min(F.transform(near, alone))
+    return F.when(one.left < several.left, one.ids).otherwise(several.ids)
+
+
 def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, preference: str | None = None) -> DataFrame:
     """How often each of the documents (doc_id, source, text) enters the mix.
 
@@ -90,8 +111,8 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
     words in the mix), copies (``max_copies`` at most) and taken (size times
     copies).  Chances depend on doc_id and ``seed`` alone, so reruns agree.
     Documents without words are never taken.  The sample stops before it
-    passes the target; one more document, the one whose size is nearest to
-    the gap, is added if that brings the source nearer to its target.
+    passes the target; a few more documents are added if they bring the source
+    nearer to its target.
     """
     liking = F.col(preference).cast("double") if preference else F.lit(1.0)
     words = word_count(F.col("text"))
@@ -143,10 +164,15 @@ def mix_sources(documents: DataFrame, max_copies: int = 3, seed: int = 17, prefe
     miss = F.abs(F.col("size") - F.col("stop.gap"))
     fillers = (
         decided.where(~F.col("sampled") & F.col("rank").isNotNull() & (miss < F.col("stop.gap")))
-        .groupBy("place")
-        .agg(F.min_by("doc_id", F.struct(miss, F.col("doc_id"))).alias("filler"))
+        .groupBy("place", F.col("stop.gap").alias("gap"), "size")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .where("doc_id is not null")
+        # One document of each size, so a source's list is no longer than its sizes are many.
+        .groupBy("place", "gap")
+        .agg(F.sort_array(F.collect_list(F.struct("size", "doc_id")), asc=False).alias("near"))
+        .select("place", filling(F.col("near"), F.col("gap")).alias("fillers"))
     )
-    fills = F.coalesce(F.col("doc_id") == F.col("filler"), F.lit(False))
+    fills = F.coalesce(F.array_contains("fillers", F.col("doc_id")), F.lit(False))
     copies = F.col("sure") + (F.col("sampled") | fills).cast("long")
     return (
         decided.join(per_source(fillers), "place", "left")
