@@ -71,7 +71,9 @@ def unusual_spending(spends: DataFrame, before: DataFrame) -> DataFrame:
 
 def spending_alerts_handler(landing: str, totals: str, alerts: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spends = stage(spend_per_file(accepted_clean(batch_lines(batch, landing))), "file-spending")
+        # Written first: mapping fields by header and parsing them in one step is too much generated code.
+        lines = stage(batch_lines(batch, landing), "batch-lines")
+        spends = stage(spend_per_file(accepted_clean(lines)), "file-spending")
         before = stage(totals_before(batch.sparkSession, totals, batch_id), "earlier-spending")
         write_batch_part(unusual_spending(spends, before), alerts, batch_id)
         if batch_id % BATCHES_PER_SUMMARY:
