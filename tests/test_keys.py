@@ -91,3 +91,8 @@ def test_hot_pair_holding_a_third_of_lines(spark):
     assert counts[hot_key] == 2000 and sum(counts.values()) == 6000
     # the first line of all is file f00.csv line 1, which is the hot pair
     assert hot_key == 1
+
+
+def test_few_members_are_numbered_from_one_file(spark):
+    numbered = number_rows(spark.range(40), ["id"], "n")
+    assert len(numbered.inputFiles()) == 1 and numbered.where("n = id + 1").count() == 40

@@ -5,10 +5,11 @@ import calendar
 import datetime as dt
 import os
 
+from ledgerloom.sources.csv_files import csv_options, with_file_metadata
 from ledgerloom.sources.warehouse import FACT, Warehouse
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.ingest import ingest_landed_files
-from ledgerloom.streaming.landed import stream_daily_revenue_late_cutoff, stream_monthly_revenue
+from ledgerloom.streaming.landed import batch_lines, stream_daily_revenue_late_cutoff, stream_monthly_revenue
 from tests import golden
 
 
@@ -51,6 +52,12 @@ def test_ingest_same_for_any_trigger_size_and_restart(spark, tmp_path):
     assert len(results[0]) == 12
 
 
+def test_lines_of_a_batch_are_mapped_once(spark, tmp_path):
+    root = _landing(tmp_path)
+    lines = batch_lines(with_file_metadata(csv_options(spark.read).csv(root)), root)
+    assert lines.count() == 16 and "Join" not in lines._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stream_reports(spark, tmp_path):
     root = _landing(tmp_path)
     monthly = stream_monthly_revenue(spark, root, str(tmp_path / "m")).collect()
