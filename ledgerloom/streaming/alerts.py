@@ -17,7 +17,6 @@ from ledgerloom.session import stage
 from ledgerloom.streaming.landed import (
     FILES_PER_TRIGGER,
     accepted_clean,
-    batch_lines,
     landed_stream,
     read_parts,
     run_stream,
@@ -71,7 +70,7 @@ def unusual_spending(spends: DataFrame, before: DataFrame) -> DataFrame:
 
 def spending_alerts_handler(landing: str, totals: str, alerts: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spends = stage(spend_per_file(accepted_clean(batch_lines(batch, landing))), "file-spending")
+        spends = stage(spend_per_file(accepted_clean(batch, landing)), "file-spending")
         before = stage(totals_before(batch.sparkSession, totals, batch_id), "earlier-spending")
         write_batch_part(unusual_spending(spends, before), alerts, batch_id)
         if batch_id % BATCHES_PER_SUMMARY:

@@ -4,8 +4,10 @@ that add nothing."""
 import calendar
 import datetime as dt
 import os
+import re
 
-from ledgerloom.sources.csv_files import csv_options, with_file_metadata
+from ledgerloom.operators.cleaning import judged_lines
+from ledgerloom.sources.csv_files import csv_options, number_lines, with_file_metadata, with_sequence
 from ledgerloom.sources.warehouse import FACT, Warehouse
 from ledgerloom.streaming import alerts
 from ledgerloom.streaming.ingest import ingest_landed_files
@@ -58,6 +60,19 @@ def test_lines_of_a_batch_are_mapped_once(spark, tmp_path):
     assert lines.count() == 16 and "Join" not in lines._jdf.queryExecution().executedPlan().toString()
 
 
+def test_generated_code_for_landed_lines_can_be_compiled(spark, tmp_path, capsys):
+    root = _landing(tmp_path)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        lines = number_lines(with_sequence(with_file_metadata(csv_options(spark.read).csv(root))), root)
+        judged_lines(lines).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # The JVM interprets longer methods for good, which takes several times as long.
+    assert sizes and max(sizes) < 8000
+
+
 def test_stream_reports(spark, tmp_path):
     root = _landing(tmp_path)
     monthly = stream_monthly_revenue(spark, root, str(tmp_path / "m")).collect()
