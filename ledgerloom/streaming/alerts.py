@@ -12,11 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerloom.operators.reports import positive_sales
+from ledgerloom.operators.cleaning import without_rejected
 from ledgerloom.session import stage
 from ledgerloom.streaming.landed import (
     FILES_PER_TRIGGER,
-    accepted_clean,
+    judged_batch,
     landed_stream,
     read_parts,
     run_stream,
@@ -34,11 +34,16 @@ TOTALS_SCHEMA = f"customerid INT, files BIGINT, spend {MONEY}, batch_id BIGINT"
 ALERTS_SCHEMA = f"customerid INT, file_name STRING, spend {MONEY}, earlier_files BIGINT, earlier_spend {MONEY}, batch_id BIGINT"
 
 
-def spend_per_file(clean: DataFrame) -> DataFrame:
-    """What each identified customer spent in each file (customerid, landed_at, file_name, spend)."""
-    identified = positive_sales(clean).where("CustomerID != -1")
-    by_file = identified.groupBy(F.col("CustomerID").alias("customerid"), "landed_at", "file_name")
-    return by_file.agg(F.sum("SalesAmount").cast(MONEY).alias("spend"))
+def spend_per_file(judged: DataFrame) -> DataFrame:
+    """What each identified customer spent in each accepted file (customerid, landed_at, file_name, spend).
+
+    Lines are summed before their files are judged, so that only sums are
+    written.
+    """
+    counts = (F.col("Quantity") > 0) & (F.col("SalesAmount") > 0) & (F.col("CustomerID") != -1)
+    buyer = F.when(counts, F.col("CustomerID")).alias("customerid")
+    sums = judged.groupBy(buyer, "landed_at", "file_name").agg(F.sum("SalesAmount").cast(MONEY).alias("spend"), F.max("_bad").alias("_bad"))
+    return without_rejected(stage(sums, "file-spending")).where("customerid IS NOT NULL")
 
 
 def totals_before(spark: SparkSession, totals: str, batch_id: int) -> DataFrame:
@@ -70,7 +75,7 @@ def unusual_spending(spends: DataFrame, before: DataFrame) -> DataFrame:
 
 def spending_alerts_handler(landing: str, totals: str, alerts: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spends = stage(spend_per_file(accepted_clean(batch, landing)), "file-spending")
+        spends = spend_per_file(judged_batch(batch, landing))
         before = stage(totals_before(batch.sparkSession, totals, batch_id), "earlier-spending")
         write_batch_part(unusual_spending(spends, before), alerts, batch_id)
         if batch_id % BATCHES_PER_SUMMARY:

@@ -7,6 +7,7 @@ import os
 import re
 
 from ledgerloom.operators.cleaning import judged_lines
+from ledgerloom.schemas import RAW_SCHEMA
 from ledgerloom.sources.csv_files import csv_options, number_lines, with_file_metadata, with_sequence
 from ledgerloom.sources.warehouse import FACT, Warehouse
 from ledgerloom.streaming import alerts
@@ -114,6 +115,23 @@ def test_spending_alerts_same_for_any_trigger_size_and_restart(spark, tmp_path,
     assert {row.earlier_spend for row in rows if row.customerid == 7} == {522}
 
 
+def test_spending_is_summed_per_accepted_file(spark):
+    # Made-up lines: the last of b rejects it, though its own buyer is unknown.
+    rows = [(7, "a", 2, "1.5", False), (7, "a", 1, "2.0", False), (7, "a", -1, "-9.0", False), (-1, "a", 1, "4.0", False)]
+    rows += [(8, "b", 1, "5.0", False), (None, "b", None, None, True), (None, "c", 1, "6.0", False), (8, "c", 1, "7.0", False)]
+    lines = spark.createDataFrame(rows, "CustomerID INT, file_name STRING, Quantity INT, amount STRING, _bad BOOLEAN")
+    judged = lines.selectExpr("*", "CAST(amount AS DECIMAL(29,4)) AS SalesAmount", "TIMESTAMP_NTZ'2021-05-01 00:00:00' AS landed_at")
+    found = alerts.spend_per_file(judged).select("customerid", "file_name", "spend").collect()
+    assert sorted(map(tuple, found)) == [(7, "a", 3.5), (8, "c", 7)]
+
+
+def test_code_for_judging_lines_is_short(spark, capsys):
+    judged_lines(spark.createDataFrame([], RAW_SCHEMA)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    # Sums and joins of a stage come on top; together they must stay below 8000.
+    assert sizes and max(sizes) < 5000
+
+
 def test_ingest_skips_finished_files_and_replaces_stopped_ones(spark, tmp_path):
     root, wh = _landing(tmp_path), Warehouse(spark, str(tmp_path / "wh"))
     wh.create_tables()
