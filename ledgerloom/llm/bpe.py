@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from ledgerloom.llm.word_pieces import PieceCache, PieceSplitter
 
 NO_MERGE = 1 << 62
+#: Results are handed over after so many texts, since they take more memory than the texts.
+TEXTS_AT_ONCE = 500
 
 
 class WordBpe:
@@ -145,15 +147,15 @@ def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
     def codec(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = load(tokenizer_path)
         for batch in batches:
-            encoded, decoded = [], []
-            for value in batch:
-                ids = bpe.encode(value.as_py())
-                encoded.append(ids)
-                decoded.append(bpe.decode(ids))
-            offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
-            values = np.concatenate(encoded) if encoded else np.array([], dtype=np.int32)
-            yield pa.StructArray.from_arrays(
-                [pa.ListArray.from_arrays(offsets, values), pa.array(decoded, pa.string())], ["ids", "decoded"]
-            )
+            for start in range(0, len(batch), TEXTS_AT_ONCE):
+                encoded, decoded = [], []
+                for value in batch.slice(start, TEXTS_AT_ONCE):
+                    ids = bpe.encode(value.as_py())
+                    encoded.append(ids)
+                    decoded.append(bpe.decode(ids))
+                offsets = np.cumsum([0, *map(len, encoded)], dtype=np.int32)
+                yield pa.StructArray.from_arrays(
+                    [pa.ListArray.from_arrays(offsets, np.concatenate(encoded)), pa.array(decoded, pa.string())], ["ids", "decoded"]
+                )
 
     return codec(text)

@@ -45,6 +45,14 @@ def test_tokens_equal_the_library(spark, tokenizer):
         assert row.b.decoded == library.decode(wanted, skip_special_tokens=False)
 
 
+def test_encoded_texts_are_handed_over_in_lots(spark, tokenizer, monkeypatch):
+    monkeypatch.setattr(bpe, "TEXTS_AT_ONCE", 2)
+    texts = documents(spark, ODD_TEXTS[:7]).coalesce(1)
+    found = texts.select("text", bpe.encode_and_decode(F.col("text"), tokenizer).alias("b")).collect()
+    encoder = bpe.load(tokenizer)
+    assert [(row.text, row.b.ids) for row in found] == [(text, encoder.encode(text).tolist()) for text in ODD_TEXTS[:7]]
+
+
 def brute_force_groups(texts, words):
     sets = []
     for text in texts:
