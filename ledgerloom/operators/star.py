replay_same_load: clean the lines once for all three loads

Symptom: every load parsed the same landed lines again and searched all of them for products, customers and days; the dimension check also counted all facts and ignored the number.
Evidence: for 2.2 million lines the query read 65.8 million rows. The three parsing stages were the slowest of the query, with 15 to 18 s of task time each.
Fix: run_sales_etl can take a batch that clean_for_loads has cleaned, with the first line of each of its members. Every load still keys, checks and writes its facts anew. Only the dimensions are counted between loads.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1614 -> 1038 s, shuffle 0.16 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 3.96 -> 2.95 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 6815 -> 4302 s, shuffle 0.56 -> 0.32 GB, spill 0.13 -> 0.00 GB, read 25.87 -> 19.04 GB, longest task 75 -> 38 s, peak JVM execution memory of a task 1074 -> 1074 MB; with hot keys, at 1 GB of input CPU 1422 -> 1131 s, shuffle 0.22 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.89 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -27,6 +27,14 @@ class Star(NamedTuple):
     dim_customer: DataFrame
 
 
+class MemberLines(NamedTuple):
+    """Lines that hold every day, product and customer of a batch."""
+
+    dates: DataFrame
+    products: DataFrame
+    customers: DataFrame
+
+
 def dim_timestamp(clean: DataFrame) -> DataFrame:
     """Date table at timestamp grain: one row per distinct InvoiceDate.
 
@@ -104,17 +112,19 @@ def build_star(clean: DataFrame) -> Star:
 
 
 def build_star_against(clean: DataFrame, stored_products: DataFrame, stored_customers: DataFrame,
-                       stored_dates: DataFrame) -> tuple[Star, Star]:
+                       stored_dates: DataFrame, members: MemberLines | None = None) -> tuple[Star, Star]:
     """Star of a batch keyed against stored dimensions.
 
     Returns (star, new_members): ``star`` holds the facts with stored keys
     where the pair is known and new keys from the stored maximum + 1
     otherwise, with the extended dimensions; ``new_members`` holds only the
     members and days the warehouse lacks (its fact is the same facts).
+    ``members`` saves looking through all lines for them.
     """
-    products = extend_dimension(stored_products, clean, PRODUCT_KEY, "ProductKey")
-    customers = extend_dimension(stored_customers, clean, CUSTOMER_KEY, "CustomerKey")
-    dates = extend_date_dimension(stored_dates, clean)
+    members = members or MemberLines(clean, clean, clean)
+    products = extend_dimension(stored_products, members.products, PRODUCT_KEY, "ProductKey")
+    customers = extend_dimension(stored_customers, members.customers, CUSTOMER_KEY, "CustomerKey")
+    dates = extend_date_dimension(stored_dates, members.dates)
     fact = fact_sales(clean, products, customers)
     star = Star(fact, dates.drop("is_new"), products.drop("is_new"), customers.drop("is_new"))
     new = Star(
